@@ -34,6 +34,37 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "position_grid": ("operators", ["dim_date", "snapshot_assets", "fact_asset_prices", "daily_trade_flows"]),
     "rolling_positions": ("operators", ["position_grid", "$rates"]),
     "daily_snapshot": ("operators", ["rolling_positions"]),
+    "value_over_time": ("operators", ["dim_date", "daily_snapshot"]),
+    "top_bottom_performers": ("operators", ["daily_snapshot", "dim_assets"]),
+    "asset_allocation": ("operators", ["daily_snapshot", "dim_assets"]),
+    "return_attribution": ("operators", ["daily_snapshot"]),
+    "holdings_as_of": ("operators", ["daily_snapshot", "dim_assets", "fact_asset_prices"]),
+    "value_by_currency": ("operators", ["daily_snapshot", "snapshot_assets"]),
+    "allocation_by_exchange": ("operators", ["daily_snapshot", "dim_assets"]),
+    "month_end_values": ("operators", ["dim_date", "value_over_time"]),
+    "monthly_net_investment": ("operators", ["dim_date", "daily_trade_flows"]),
+    "value_change_daily": ("operators", ["value_over_time", "daily_trade_flows"]),
+    "orphan_trades": ("operators", ["clean_transactions", "clean_metadata"]),
+    "currency_conflicts": ("operators", ["dim_assets"]),
+    "duplicate_price_days": ("operators", ["clean_prices"]),
+    "never_priced_assets": ("operators", ["dim_assets", "clean_transactions", "fact_asset_prices"]),
+    "price_staleness": ("operators", ["dim_assets", "clean_prices", "calendar_bounds"]),
+    "fx_coverage_gaps": ("operators", ["fact_fx_rates", "dim_assets", "fact_transactions", "dim_date"]),
+    "ticker_variants": ("operators", []),
+    "repeated_ledger_lines": ("operators", []),
+    "late_arrivals": ("operators", []),
+    "check_not_null": ("plans", []),
+    "check_unique": ("plans", ["clean_metadata", "dim_assets", "dim_date"]),
+    "check_relationship": ("plans", ["fact_transactions", "fact_asset_prices", "fact_fx_rates", "dim_date", "dim_assets"]),
+    "check_non_negative": ("plans", ["clean_prices", "clean_fx_rates", "clean_transactions"]),
+    "check_net_position": ("plans", ["clean_transactions"]),
+    "check_unique_combination": ("plans", ["dim_assets"]),
+    "check_not_future": ("plans", ["fact_transactions"]),
+    "price_payloads": ("sources", []),
+    "metadata_payloads": ("sources", []),
+    "fx_payloads": ("sources", []),
+    "payload_rejects": ("sources", []),
+    "catalog_diff": ("sources", ["metadata_payloads"]),
 }
 
 
