@@ -260,3 +260,34 @@ def check_not_future(spark, root, **kw) -> DataFrame:
 
 def quality_report(spark, root, **kw) -> DataFrame:
     return checks.quality_report(layers(spark, root, **kw))
+
+
+# rebuilds and replays
+def snapshot_restatement(spark, root, cutoff=None, **kw) -> DataFrame:
+    """Rows restated by ledger rows loaded since ``cutoff`` (default: the
+    start of as_of's year, UTC)."""
+    from holdwise.plans import restatement
+
+    m = layers(spark, root, **kw)
+    cutoff = cutoff or f"{m.params.as_of.year}-01-01 00:00:00"
+    return restatement.snapshot_restatement(m.raw, m.params, cutoff)
+
+
+def materialize_layers(spark, root, marts_root=None, **kw) -> DataFrame:
+    """Build, check and publish the marts from the raw tables in ``root``;
+    the marts go to ``marts_root`` (default: a new folder in the shared
+    work folder)."""
+    from holdwise.plans import warehouse
+    from holdwise.session import fresh_dir
+
+    m = layers(spark, root, **kw)
+    return warehouse.materialize_layers(spark, m.raw, marts_root or fresh_dir(spark, "marts"), m.params)
+
+
+def history_replay(spark, root, out=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    """Every nightly run's portfolio value as known that night; ``out``
+    keeps progress so a stopped replay resumes (default: a new folder)."""
+    from holdwise.plans import replay
+    from holdwise.session import fresh_dir
+
+    return replay.history_replay(spark, RawTables.read(spark, root), out or fresh_dir(spark, "replay"), floor)
