@@ -87,7 +87,18 @@ class Replay:
             F.col("p")[0]["currency_code"].alias("currency_code"),
         )
 
+    def cache_events(self) -> None:
+        """Keep the aggregated trade and price events for all chunks."""
+        self._trades = self._trade_events().cache()
+        self._prices = self._price_events().cache()
+
     def trade_events(self) -> DataFrame:
+        return self._trades if hasattr(self, "_trades") else self._trade_events()
+
+    def price_events(self) -> DataFrame:
+        return self._prices if hasattr(self, "_prices") else self._price_events()
+
+    def _trade_events(self) -> DataFrame:
         """Trade contributions, pre-aggregated per (ticker, time they count)."""
         rates = self.layers.rate_grid
         t = (
@@ -102,7 +113,7 @@ class Replay:
             .agg(F.sum("amount").alias("q"), F.sum(cost / F.col("currency_rate")).alias("cb"))
         )
 
-    def price_events(self) -> DataFrame:
+    def _price_events(self) -> DataFrame:
         bounds = self.layers.bounds
         day = self.layers.clean_prices.filter(
             F.col("price").isNotNull() & ts.in_calendar("date", bounds)
@@ -142,7 +153,7 @@ class Replay:
             .unionByName(shape(trades, TRADE)).unionByName(shape(prices, PRICE))
             .unionByName(shape(markers, None))
             .repartition("ticker")
-        )
+        ).persist()
         days = F.when(
             F.col("kind") == RUN,
             F.sequence(utc_day("from_ts"), utc_day(F.col("to_ts") - F.expr("INTERVAL 1 MICROSECOND"))),
@@ -182,7 +193,7 @@ class Replay:
                 F.max(F.when(F.col("price").isNotNull(), F.col("at"))).alias("price_at"),
             )
         )
-        return result, new_state
+        return result, new_state, events
 
 
 def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None) -> DataFrame:
@@ -190,6 +201,7 @@ def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None) ->
     carried state are written under ``out`` chunk by chunk, and chunks
     already recorded there are skipped."""
     replay = Replay(raw, floor or Params().floor)
+    replay.cache_events()
     years = [r[0] for r in replay.runs.select(F.year(utc_day("loaded_at")).alias("y")).distinct().orderBy("y").collect()]
     done = set(store.list_names(spark, f"{out}/_done"))
     state = spark.createDataFrame([], STATE)
@@ -198,10 +210,11 @@ def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None) ->
         if str(y) in done:
             state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
             continue
-        result, new_state = replay.run_chunk(spark, lo, hi, state)
-        result.write.mode("overwrite").parquet(f"{out}/runs/{y}")
+        result, new_state, events = replay.run_chunk(spark, lo, hi, state)
+        result.write.mode("overwrite").parquet(f"{out}/runs/year={y}")
         new_state.select(*STATE.fieldNames()).write.mode("overwrite").parquet(f"{out}/state/{y}")
         store.write_text(spark, f"{out}/_done/{y}", "done")
+        events.unpersist()
         state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
     replay.layers.release()
-    return spark.read.schema(RESULT).parquet(f"{out}/runs")
+    return spark.read.parquet(f"{out}/runs").select(*RESULT.fieldNames())
