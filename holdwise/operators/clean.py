@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from holdwise.functions.columns import ledger_date, quote_day, strip_ws, whole_date
 
 
-def clean_transactions(raw_ledger: DataFrame) -> DataFrame:
+def clean_transactions(raw_ledger: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per ledger row (identical rows are separate trades): parsed
-    date, upper-cased ticker (not trimmed) and currency."""
+    date, upper-cased ticker (not trimmed) and currency. ``keep`` names raw
+    columns to carry along unchanged."""
     return raw_ledger.select(
         ledger_date("trade_date").alias("date"),
         F.upper("ticker").alias("ticker"),
         F.col("trade_price"),
         F.upper("currency_code").alias("currency_code"),
         F.col("amount"),
+        *(keep or []),
     )
 
 
