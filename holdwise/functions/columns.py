@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four-digit year, then month and day; ANSI mode makes a bad text raise.
+# Four-digit year, then month and day.
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -17,22 +17,49 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _date_shaped(text: Column) -> Column:
+    return (F.length(text) == 10) & (F.substring(text, 5, 1) == "-") & (F.substring(text, 8, 1) == "-")
+
+
+def strict_date(text) -> Column:
+    """Read ``yyyy-MM-dd`` text as a date; NULL stays NULL and any other
+    text fails the job. The shape test plus a plain cast (which raises on
+    impossible days such as 2026-02-30 under ANSI mode) is several times
+    cheaper per row than a pattern-based parser."""
+    text = _col(text)
+    return (
+        F.when(text.isNull(), F.lit(None).cast("date"))
+        .when(_date_shaped(text), text.cast("date"))
+        .otherwise(F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text)).cast("date"))
+    )
+
+
+def try_strict_date(text) -> Column:
+    """As ``strict_date`` but NULL instead of failing."""
+    text = _col(text)
+    return F.when(_date_shaped(text), text.try_cast("date"))
+
+
+def ledger_text(c) -> Column:
+    """The date part of a ledger date: dots become dashes, first 10 characters."""
+    return F.substring(F.replace(_col(c), F.lit("."), F.lit("-")), 1, 10)
+
+
 def ledger_date(c) -> Column:
     """Trade date as typed: every '.' becomes '-', the first 10 characters
     are read as a date (`2024.03.05.` and `2024-03-05 10:15` both give
     2024-03-05). NULL stays NULL; any other unreadable text fails the job."""
-    text = F.substring(F.replace(_col(c), F.lit("."), F.lit("-")), 1, 10)
-    return F.to_date(text, DATE_FORMAT)
+    return strict_date(ledger_text(c))
 
 
 def quote_day(c) -> Column:
     """Quote day: the first 10 characters of a feed timestamp, no time-zone shift."""
-    return F.to_date(F.substring(_col(c), 1, 10), DATE_FORMAT)
+    return strict_date(F.substring(_col(c), 1, 10))
 
 
 def whole_date(c) -> Column:
     """A text that must be exactly a date."""
-    return F.to_date(_col(c), DATE_FORMAT)
+    return strict_date(_col(c))
 
 
 def date_key(c) -> Column:

@@ -10,11 +10,20 @@ from holdwise.functions.columns import asset_key, date_key
 from holdwise.operators import timeseries as ts
 
 
+def traded_pairs(tx: DataFrame) -> DataFrame:
+    """Distinct (ticker, currency_code) of the trades, NULL ticker included,
+    with the earliest trade date of each: one aggregate that feeds both the
+    asset dimension and the calendar start. Partial aggregation keeps a hot
+    ticker to one row per input partition before the shuffle."""
+    return tx.groupBy("ticker", "currency_code").agg(F.min("date").alias("first_date"))
+
+
 def dim_assets(tx: DataFrame, meta: DataFrame) -> DataFrame:
     """Distinct traded (ticker, currency) pairs that have metadata.
 
-    A NULL currency is a value. The key depends on the ticker alone, so a
-    ticker traded in two currencies gets two rows with one key."""
+    ``tx`` holds trades or already-distinct pairs. A NULL currency is a
+    value. The key depends on the ticker alone, so a ticker traded in two
+    currencies gets two rows with one key."""
     pairs = tx.filter(F.col("ticker").isNotNull()).select("ticker", "currency_code").distinct()
     return (
         pairs.join(meta, "ticker")

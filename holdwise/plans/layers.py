@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.config import Params
+from holdwise.functions.columns import quote_day, whole_date
 from holdwise.operators import clean, star, valuation
 from holdwise.operators import timeseries as ts
 from holdwise.sources.tables import RawTables
@@ -65,13 +66,18 @@ class Layers:
     def clean_metadata(self) -> DataFrame:
         return clean.clean_metadata(self.raw.catalog)
 
+    @cached_property
+    def traded_pairs(self) -> DataFrame:
+        """(ticker, currency_code, first_date) of the ledger, computed once."""
+        return self._keep(star.traded_pairs(self.clean_transactions))
+
     # calendar
     @cached_property
     def bounds(self):
         dates = (
-            self.clean_transactions.select("date")
-            .unionByName(self.clean_prices.select("date"))
-            .unionByName(self.clean_fx_rates.select("date"))
+            self.traded_pairs.select(F.col("first_date").alias("date"))
+            .unionByName(self.raw.prices.select(quote_day("dates").alias("date")))
+            .unionByName(self.raw.fx.select(whole_date("dates").alias("date")))
         )
         return ts.calendar_bounds(dates, self.params.floor, self.params.as_of)
 
@@ -87,7 +93,7 @@ class Layers:
 
     @cached_property
     def dim_assets(self) -> DataFrame:
-        return self._keep(star.dim_assets(self.clean_transactions, self.clean_metadata))
+        return self._keep(star.dim_assets(self.traded_pairs, self.clean_metadata))
 
     @cached_property
     def snapshot_assets(self) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdwise.config import RESIDUE, Params
-from holdwise.functions.columns import date_key
+from holdwise.functions.columns import date_key, ledger_date
 from holdwise.operators import timeseries as ts
 from holdwise.operators.clean import clean_metadata
 from holdwise.operators.diagnostics import utc_day
@@ -62,7 +62,7 @@ class Replay:
         ledger = raw.ledger.select(
             "loaded_at", F.upper("ticker").alias("ticker"), F.upper("currency_code").alias("currency_code"),
             "trade_price", "amount",
-            F.to_date(F.substring(F.replace("trade_date", F.lit("."), F.lit("-")), 1, 10), "yyyy-MM-dd").alias("date"),
+            ledger_date("trade_date").alias("date"),
         )
         self.runs = raw.ledger.select("loaded_at").distinct().select(
             "loaded_at", F.date_sub(utc_day("loaded_at"), 1).alias("as_of"))
