@@ -66,8 +66,40 @@ def orphan_keys(child: DataFrame, table: str, column: str, parent: DataFrame, fi
     )
 
 
+def key_counts(child: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value, n): rows per non-null value of each column, from
+    one pass over ``child`` (each row is unpivoted into its keys and the
+    counts are partially aggregated before the shuffle)."""
+    keys = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
+    ]))
+    return (
+        child.select(keys.alias("k")).select("k.column_name", "k.value")
+        .filter(F.col("value").isNotNull())
+        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def orphans(table: str, child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Orphan keys of several columns of one child table, from one pass over
+    the child. ``parents`` maps a child column to (parent frame, field)."""
+    counts = key_counts(child, list(parents))
+    known = _union([
+        p.select(F.lit(c).alias("column_name"), F.col(f).cast("string").alias("value"))
+        .filter(F.col("value").isNotNull()).distinct()
+        for c, (p, f) in parents.items()
+    ])
+    return counts.join(known, ["column_name", "value"], "left_anti").select(
+        F.lit(table).alias("table_name"), "column_name", "value", F.col("n").cast("long").alias("failures"))
+
+
 def check_relationship(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    return _union([orphan_keys(c, t, col, p, f) for t, c, col, p, f in pairs])
+    """Orphan keys for (child table, child frame, column, parent, field)
+    pairs; columns of one child are checked in one pass."""
+    by_child: dict[str, tuple[DataFrame, dict]] = {}
+    for t, c, col, p, f in pairs:
+        by_child.setdefault(t, (c, {}))[1][col] = (p, f)
+    return _union([orphans(t, c, cols) for t, (c, cols) in by_child.items()])
 
 
 def negative_values(df: DataFrame, table: str, date: str, code: str, value: str) -> DataFrame:
@@ -78,6 +110,27 @@ def negative_values(df: DataFrame, table: str, date: str, code: str, value: str)
     )
 
 
+def table_counts(df: DataFrame, table: str, not_null: list[str],
+                 negative: str | None = None, extra: dict | None = None) -> DataFrame:
+    """One aggregate pass over a table giving (table_name, check_name,
+    column_name, failures) for its not-null checks, an optional
+    below-zero check and further row-count rules (``extra`` maps
+    (check_name, column_name) to a condition)."""
+    rules = [("not_null", c, F.col(c).isNull()) for c in not_null]
+    if negative:
+        rules.append(("non_negative", negative, F.col(negative) < 0))
+    rules += [(check, col, cond) for (check, col), cond in (extra or {}).items()]
+    counts = df.agg(*[F.count_if(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(col).cast("string").alias("column_name"),
+                 F.col(f"r{i}").alias("failures"))
+        for i, (check, col, _) in enumerate(rules)
+    ]))
+    return counts.select(rows.alias("x")).select(
+        F.lit(table).alias("table_name"), "x.check_name", "x.column_name",
+        F.col("x.failures").cast("long").alias("failures"))
+
+
 def check_non_negative(prices: DataFrame, rates: DataFrame, trades: DataFrame) -> DataFrame:
     return (
         negative_values(prices, "clean_prices", "date", "ticker", "price")

@@ -73,7 +73,16 @@ def unique_combination(assets: DataFrame) -> DataFrame:
         *ASSET_COMBINATION, "occurrences")
 
 
-def _row(layer, table, check, column, failures: DataFrame) -> DataFrame:
+def _count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("failures"))
+
+
+def _rows(layer: str, df: DataFrame) -> DataFrame:
+    return df.select(F.lit(layer).alias("layer"), "table_name", "check_name", "column_name",
+                     F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
+
+
+def _single(layer, table, check, column, failures: DataFrame) -> DataFrame:
     """One report row from a one-row frame holding ``failures``."""
     return failures.select(
         F.lit(layer).alias("layer"), F.lit(table).alias("table_name"),
@@ -82,63 +91,51 @@ def _row(layer, table, check, column, failures: DataFrame) -> DataFrame:
     )
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("failures"))
-
-
 def quality_report(m: Layers) -> DataFrame:
-    """Failure counts of all checks of the raw, staging and mart layers."""
-    not_null = {
-        "raw": {t: (f, RAW_COLUMNS[t]) for t, f in _raw_frames(m.raw).items()},
-        "staging": {
-            "clean_metadata": (m.clean_metadata, ["ticker", "asset_name", "exchange_code"]),
-            "clean_prices": (m.clean_prices, ["date", "ticker", "price"]),
-            "clean_fx_rates": (m.clean_fx_rates, ["date", "currency_code", "rate"]),
-            "clean_transactions": (m.clean_transactions, ["date", "ticker", "trade_price", "currency_code", "amount"]),
-        },
-        "mart": {
-            "fact_transactions": (m.fact_transactions, ["transaction_id", "date_id", "ticker_id", "trade_price", "amount"]),
-            "fact_fx_rates": (m.fact_fx_rates, ["currency_rate_id", "date_id", "currency_code"]),
-            "fact_asset_prices": (m.fact_asset_prices, ["asset_price_id", "date_id", "ticker_id"]),
-            "dim_assets": (m.dim_assets, ["ticker_id", "ticker", "asset_name", "exchange_code", "currency_code"]),
-            "dim_date": (m.dim_date, ["date_id", "date", "date_year", "date_month", "date_month_name", "date_day", "date_weekday"]),
-            "daily_snapshot": (m.daily_snapshot, ["date_id", "ticker_id", *schemas.SNAPSHOT_MEASURES]),
-        },
-    }
-    parts = []
-    for layer, tables in not_null.items():
-        for table, (df, cols) in tables.items():
-            parts.append(
-                quality.null_counts(df, table, cols).select(
-                    F.lit(layer).alias("layer"), "table_name", F.lit("not_null").alias("check_name"),
-                    "column_name", F.col("failures").cast("long"))
-            )
+    """Failure counts of all checks of the raw, staging and mart layers.
+
+    Row rules (not-null, below zero, after as_of) cost one aggregate pass
+    per table; each fact's foreign keys are counted in one pass and
+    anti-joined with the parents' distinct keys; uniqueness is checked on
+    the natural keys of the small tables."""
+    raw = _raw_frames(m.raw)
+    parts = [_rows("raw", quality.table_counts(raw[t], t, RAW_COLUMNS[t])) for t in RAW_COLUMNS]
+    parts += [
+        _rows("staging", quality.table_counts(m.clean_metadata, "clean_metadata", ["ticker", "asset_name", "exchange_code"])),
+        _rows("staging", quality.table_counts(m.clean_prices, "clean_prices", ["date", "ticker", "price"], "price")),
+        _rows("staging", quality.table_counts(m.clean_fx_rates, "clean_fx_rates", ["date", "currency_code", "rate"], "rate")),
+        _rows("staging", quality.table_counts(
+            m.clean_transactions, "clean_transactions",
+            ["date", "ticker", "trade_price", "currency_code", "amount"], "trade_price")),
+        _rows("mart", quality.table_counts(
+            m.fact_transactions, "fact_transactions",
+            ["transaction_id", "date_id", "ticker_id", "trade_price", "amount"],
+            extra={("not_future", "date_id"): F.col("date_id") > F.lit(m.as_of_id)})),
+        _rows("mart", quality.table_counts(m.fact_fx_rates, "fact_fx_rates", ["currency_rate_id", "date_id", "currency_code"])),
+        _rows("mart", quality.table_counts(m.fact_asset_prices, "fact_asset_prices", ["asset_price_id", "date_id", "ticker_id"])),
+        _rows("mart", quality.table_counts(m.dim_assets, "dim_assets", ["ticker_id", "ticker", "asset_name", "exchange_code", "currency_code"])),
+        _rows("mart", quality.table_counts(m.dim_date, "dim_date", ["date_id", "date", "date_year", "date_month", "date_month_name", "date_day", "date_weekday"])),
+        _rows("mart", quality.table_counts(m.daily_snapshot, "daily_snapshot", ["date_id", "ticker_id", *schemas.SNAPSHOT_MEASURES])),
+    ]
     for layer, table, df, col in _unique_targets(m):
         rows = quality.repeated_values(df, table, col).agg(F.sum("occurrences").alias("failures"))
-        parts.append(_row(layer, table, "unique", col, rows))
+        parts.append(_single(layer, table, "unique", col, rows))
     # Fact row ids are fresh random UUIDs made by this build, unique by
     # construction; grouping the dense facts by them would shuffle the
     # largest tables for a check that cannot fail, so they report 0.
-    spark = m.raw.ledger.sparkSession
-    for table, col in (("fact_transactions", "transaction_id"),
-                       ("fact_fx_rates", "currency_rate_id"),
+    zero = m.raw.ledger.sparkSession.range(1).select(F.lit(0).alias("failures"))
+    for table, col in (("fact_transactions", "transaction_id"), ("fact_fx_rates", "currency_rate_id"),
                        ("fact_asset_prices", "asset_price_id")):
-        parts.append(_row("mart", table, "unique", col, spark.range(1).select(F.lit(0).alias("failures"))))
-    for table, child, col, parent, field in _relationship_pairs(m):
-        rows = quality.orphan_keys(child, table, col, parent, field).agg(F.sum("failures").alias("failures"))
-        parts.append(_row("mart", table, "relationships", col, rows))
+        parts.append(_single("mart", table, "unique", col, zero))
+    orphan = quality.check_relationship(_relationship_pairs(m))
+    for table, _, col, _, _ in _relationship_pairs(m):
+        failures = orphan.filter((F.col("table_name") == table) & (F.col("column_name") == col)).agg(
+            F.sum("failures").alias("failures"))
+        parts.append(_single("mart", table, "relationships", col, failures))
     parts += [
-        _row("staging", "clean_prices", "non_negative", "price",
-             _count(quality.negative_values(m.clean_prices, "clean_prices", "date", "ticker", "price"))),
-        _row("staging", "clean_fx_rates", "non_negative", "rate",
-             _count(quality.negative_values(m.clean_fx_rates, "clean_fx_rates", "date", "currency_code", "rate"))),
-        _row("staging", "clean_transactions", "non_negative", "trade_price",
-             _count(quality.negative_values(m.clean_transactions, "clean_transactions", "date", "ticker", "trade_price"))),
-        _row("staging", "clean_transactions", "net_position", None,
-             _count(quality.check_net_position(m.clean_transactions))),
-        _row("mart", "dim_assets", "unique_combination", ",".join(ASSET_COMBINATION),
-             _count(unique_combination(m.dim_assets))),
-        _row("mart", "fact_transactions", "not_future", "date_id",
-             _count(quality.check_not_future(m.fact_transactions, m.as_of_id))),
+        _single("staging", "clean_transactions", "net_position", None,
+                _count(quality.check_net_position(m.clean_transactions))),
+        _single("mart", "dim_assets", "unique_combination", ",".join(ASSET_COMBINATION),
+                _count(unique_combination(m.dim_assets))),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)

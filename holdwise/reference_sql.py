@@ -65,6 +65,14 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "fx_payloads": ("sources", []),
     "payload_rejects": ("sources", []),
     "catalog_diff": ("sources", ["metadata_payloads"]),
+    "ledger_scan": ("sources", []),
+    "quality_report": ("plans", [
+        "clean_metadata", "clean_prices", "clean_fx_rates", "clean_transactions", "fact_transactions",
+        "fact_fx_rates", "fact_asset_prices", "dim_assets", "dim_date", "daily_snapshot",
+        "check_net_position", "check_unique_combination", "check_not_future"]),
+    "materialize_layers": ("plans", [
+        "dim_assets", "dim_date", "fact_transactions", "fact_asset_prices", "fact_fx_rates",
+        "daily_snapshot", "quality_report", "duplicate_price_days"]),
 }
 
 
