@@ -125,8 +125,16 @@ def forward_fill(keys: DataFrame, key: str, observations: DataFrame, value: str,
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Cache a small derived side, count it, and mark it for broadcast only
-    when the count proves it small; otherwise leave the join to the planner."""
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
+                      bound: int | None = None) -> tuple[DataFrame, int | None]:
+    """Cache a derived side and mark it for broadcast only when its size is
+    proven small: by ``bound`` (a row limit that follows from an already
+    counted input) or else by counting it. Returns the frame and the proven
+    row bound (None when it was too large to broadcast; the join is then
+    left to the planner and AQE)."""
     df = df.cache()
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if bound is None:
+        bound = df.count()
+    if bound <= max_rows:
+        return F.broadcast(df), bound
+    return df, None

@@ -127,11 +127,18 @@ def quality_report(m: Layers) -> DataFrame:
     for table, col in (("fact_transactions", "transaction_id"), ("fact_fx_rates", "currency_rate_id"),
                        ("fact_asset_prices", "asset_price_id")):
         parts.append(_single("mart", table, "unique", col, zero))
-    orphan = quality.check_relationship(_relationship_pairs(m))
-    for table, _, col, _, _ in _relationship_pairs(m):
-        failures = orphan.filter((F.col("table_name") == table) & (F.col("column_name") == col)).agg(
-            F.sum("failures").alias("failures"))
-        parts.append(_single("mart", table, "relationships", col, failures))
+    # All relationship checks in one frame, referenced once; checks without
+    # orphans get a 0 row from the list of expected checks.
+    pairs = _relationship_pairs(m)
+    totals = quality.check_relationship(pairs).groupBy("table_name", "column_name").agg(
+        F.sum("failures").alias("failures"))
+    expected = m.raw.ledger.sparkSession.createDataFrame(
+        [(t, c) for t, _, c, _, _ in pairs], "table_name string, column_name string")
+    parts.append(
+        expected.join(F.broadcast(totals), ["table_name", "column_name"], "left").select(
+            F.lit("mart").alias("layer"), "table_name", F.lit("relationships").alias("check_name"),
+            "column_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
+    )
     parts += [
         _single("staging", "clean_transactions", "net_position", None,
                 _count(quality.check_net_position(m.clean_transactions))),

@@ -43,6 +43,7 @@ class Layers:
         self.raw = raw
         self._given = params
         self._cached: list[DataFrame] = []
+        self._rows: dict[int, int | None] = {}
 
     @cached_property
     def params(self) -> Params:
@@ -69,7 +70,10 @@ class Layers:
     @cached_property
     def traded_pairs(self) -> DataFrame:
         """(ticker, currency_code, first_date) of the ledger, computed once."""
-        return self._keep(star.traded_pairs(self.clean_transactions))
+        # Cached without a count: the calendar bounds job fills it.
+        pairs = star.traded_pairs(self.clean_transactions).cache()
+        self._cached.append(pairs)
+        return pairs
 
     # calendar
     @cached_property
@@ -86,11 +90,15 @@ class Layers:
         return ts.dim_date(self.raw.ledger.sparkSession, self.bounds)
 
     # dimensions
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = ts.bounded_broadcast(df)
+    def _keep(self, df: DataFrame, bound: int | None = None) -> DataFrame:
+        df, rows = ts.bounded_broadcast(df, bound=bound)
+        self._rows[id(df)] = rows
         self._cached.append(df)
         return df
 
+    def _rows_of(self, df: DataFrame) -> int | None:
+        return self._rows.get(id(df))
+
     @cached_property
     def dim_assets(self) -> DataFrame:
         return self._keep(star.dim_assets(self.traded_pairs, self.clean_metadata))
@@ -98,7 +106,8 @@ class Layers:
     @cached_property
     def snapshot_assets(self) -> DataFrame:
         """Assets valued daily: tickers with exactly one dimension row."""
-        return self._keep(star.single_row_assets(self.dim_assets))
+        # A subset of the asset dimension, so its count bounds this one.
+        return self._keep(star.single_row_assets(self.dim_assets), self._rows_of(self.dim_assets))
 
     # facts
     @cached_property
@@ -115,7 +124,10 @@ class Layers:
         currencies; with ``base_parity`` the base currency is 1.0."""
         base = self.params.base if self.params.base_parity else None
         grid = star.filled_rates(self.dim_assets, self.clean_fx_rates, self.bounds, base)
-        return self._keep(grid.select("date_id", "currency_code", "currency_rate"))
+        # At most one row per asset currency per calendar day.
+        assets = self._rows_of(self.dim_assets)
+        bound = None if assets is None else assets * ts.day_count(self.bounds)
+        return self._keep(grid.select("date_id", "currency_code", "currency_rate"), bound)
 
     @cached_property
     def fact_fx_rates(self) -> DataFrame:

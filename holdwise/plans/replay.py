@@ -64,9 +64,11 @@ class Replay:
             "trade_price", "amount",
             ledger_date("trade_date").alias("date"),
         )
+        # One row per nightly load: small, cached and counted once.
         self.runs = raw.ledger.select("loaded_at").distinct().select(
-            "loaded_at", F.date_sub(utc_day("loaded_at"), 1).alias("as_of"))
-        last = self.runs.agg(F.max("as_of")).first()[0]
+            "loaded_at", F.date_sub(utc_day("loaded_at"), 1).alias("as_of")).cache()
+        stats = self.runs.agg(F.max("as_of"), F.count(F.lit(1))).first()
+        last, self.run_count = stats[0], stats[1]
         # The latest run's calendar covers every earlier run's: prices and
         # rates dated before a run's calendar start lie before the floor.
         self.layers = Layers(raw, Params(as_of=last, floor=floor))
@@ -80,12 +82,12 @@ class Replay:
             .groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("since", "currency_code"))).alias("p"))
         )
         # Valued from the first load until a second currency appears.
-        self.assets = pairs.join(meta_rows.filter(F.col("k") == 1), "ticker").select(
+        self.assets, _ = ts.bounded_broadcast(pairs.join(meta_rows.filter(F.col("k") == 1), "ticker").select(
             "ticker",
             F.col("p")[0]["since"].alias("first"),
             F.get(F.col("p"), 1)["since"].alias("until"),
             F.col("p")[0]["currency_code"].alias("currency_code"),
-        )
+        ))
 
     def cache_events(self) -> None:
         """Keep the aggregated trade and price events for all chunks."""
@@ -128,7 +130,7 @@ class Replay:
         trades = self.trade_events().filter(in_chunk)
         prices = self.price_events().filter(in_chunk)
         runs = self.runs.filter((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
-        runs_by_day = ts.bounded_broadcast(runs.withColumn("day", utc_day("loaded_at")))
+        runs_by_day, _ = ts.bounded_broadcast(runs.withColumn("day", utc_day("loaded_at")), bound=self.run_count)
         markers = self.assets.select(
             "ticker", "currency_code", "first", "until", F.lit(RUN).alias("kind"),
             F.greatest(F.col("first"), F.lit(lo).cast("timestamp")).alias("from_ts"),
@@ -196,17 +198,20 @@ class Replay:
         return result, new_state, events
 
 
-def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None) -> DataFrame:
+def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None,
+                   years_per_chunk: int = 3) -> DataFrame:
     """Value every nightly run as of its own yesterday; results and the
-    carried state are written under ``out`` chunk by chunk, and chunks
-    already recorded there are skipped."""
+    carried state are written under ``out`` chunk by chunk (each chunk spans
+    ``years_per_chunk`` calendar years of runs), and chunks already recorded
+    there are skipped."""
     replay = Replay(raw, floor or Params().floor)
     replay.cache_events()
-    years = [r[0] for r in replay.runs.select(F.year(utc_day("loaded_at")).alias("y")).distinct().orderBy("y").collect()]
+    span = replay.runs.agg(F.min(F.year(utc_day("loaded_at"))), F.max(F.year(utc_day("loaded_at")))).first()
     done = set(store.list_names(spark, f"{out}/_done"))
     state = spark.createDataFrame([], STATE)
-    for y in years:
-        lo, hi = f"{y}-01-01 00:00:00", f"{y + 1}-01-01 00:00:00"
+    starts = [] if span[0] is None else list(range(span[0], span[1] + 1, years_per_chunk))
+    for y in starts:
+        lo, hi = f"{y}-01-01 00:00:00", f"{y + years_per_chunk}-01-01 00:00:00"
         if str(y) in done:
             state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
             continue
