@@ -23,17 +23,25 @@ def _date_shaped(text: Column) -> Column:
 
 def strict_date(text) -> Column:
     """Read ``yyyy-MM-dd`` text as a date; NULL stays NULL and any other
-    text fails the job. The shape test plus a plain cast (which raises on
-    impossible days such as 2026-02-30 under ANSI mode) is several times
-    cheaper per row than a pattern-based parser."""
+    text, including impossible days such as 2026-02-30, fails the job
+    whether or not the session runs in ANSI mode. The shape test plus a
+    plain cast is several times cheaper per row than a pattern parser."""
     text = _col(text)
+    day = text.cast("date")
     return (
         F.when(text.isNull(), F.lit(None).cast("date"))
-        .when(_date_shaped(text), text.cast("date"))
+        .when(_date_shaped(text) & day.isNotNull(), day)
         .otherwise(F.raise_error(F.concat(F.lit("not a yyyy-MM-dd date: "), text)).cast("date"))
     )
 
 
+def per_rate(value, rate) -> Column:
+    """``value / rate`` for a rate in units per base unit. A zero rate is a
+    data error and fails the job in any session mode; NULL gives NULL."""
+    value, rate = _col(value), _col(rate)
+    return F.when(rate == 0, F.raise_error(F.lit("exchange rate of zero")).cast("double")).otherwise(value / rate)
+
+
 def try_strict_date(text) -> Column:
     """As ``strict_date`` but NULL instead of failing."""
     text = _col(text)

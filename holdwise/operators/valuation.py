@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdwise.functions.columns import asset_key, date_key
+from holdwise.functions.columns import asset_key, date_key, per_rate
 from holdwise.operators import timeseries as ts
 from holdwise.operators.star import day_prices
 
@@ -50,7 +50,7 @@ def daily_trade_flows(tx: DataFrame, assets: DataFrame, rates: DataFrame, bounds
         .agg(
             F.sum("amount").alias("daily_amount"),
             F.sum(cost).alias("daily_cost"),
-            F.sum(cost / F.col("currency_rate")).alias("daily_cost_base"),
+            F.sum(per_rate(cost, "currency_rate")).alias("daily_cost_base"),
         )
         .select(date_key("date").alias("date_id"), "date",
                 asset_key("ticker").alias("ticker_id"), *FLOWS)
@@ -98,7 +98,7 @@ def _marked(assets, prices, flows, rates, bounds) -> DataFrame:
     return rows.select(
         "date_id", "ticker_id", "cumulative_amount",
         F.coalesce(q * p, zero).alias("market_value"),
-        F.coalesce(q * p / r, zero).alias("market_value_base"),
+        F.coalesce(per_rate(q * p, r), zero).alias("market_value_base"),
         "cumulative_cost", "cumulative_cost_base",
     )
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdwise.config import RESIDUE, Params
-from holdwise.functions.columns import date_key, ledger_date
+from holdwise.functions.columns import date_key, ledger_date, per_rate
 from holdwise.operators import timeseries as ts
 from holdwise.operators.clean import clean_metadata
 from holdwise.operators.diagnostics import utc_day
@@ -112,7 +112,7 @@ class Replay:
         cost = F.col("trade_price") * F.col("amount")
         return (
             t.groupBy("ticker", F.greatest("loaded_at", _midnight_after(F.col("date"))).alias("at"))
-            .agg(F.sum("amount").alias("q"), F.sum(cost / F.col("currency_rate")).alias("cb"))
+            .agg(F.sum("amount").alias("q"), F.sum(per_rate(cost, "currency_rate")).alias("cb"))
         )
 
     def _price_events(self) -> DataFrame:
@@ -176,7 +176,7 @@ class Replay:
         valued = timeline.filter(F.col("kind") == RUN).withColumn("date_id", date_key("as_of")).join(
             self.layers.rate_grid, ["date_id", "currency_code"], "left")
         per_run = valued.groupBy("loaded_at").agg(
-            F.sum(F.coalesce(F.col("q_run") * F.col("p_run") / F.col("currency_rate"), F.lit(0.0))).alias("mvb"),
+            F.sum(F.coalesce(per_rate(F.col("q_run") * F.col("p_run"), "currency_rate"), F.lit(0.0))).alias("mvb"),
             F.sum("cb_run").alias("cb"),
             F.count_if(F.abs("q_run") >= F.lit(RESIDUE)).alias("open_assets"),
         )

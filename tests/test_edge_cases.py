@@ -99,3 +99,16 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = sorted(Layers(raw, Params(as_of=example.AS_OF)).daily_snapshot.collect())
     b = sorted(Layers(shuffled, Params(as_of=example.AS_OF)).daily_snapshot.collect())
     assert a == b
+
+
+def test_failures_do_not_depend_on_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        fx = [r if r[1] != "GBP" else ("2026-05-04", "GBP", 0.0) for r in example.FX]
+        with pytest.raises(Exception, match="(?i)zero"):
+            layers(spark, fx=fx).daily_snapshot.collect()
+        ledger = example.LEDGER + [("2026-02-30", "AAA", 1.0, "USD", 1.0, example.LOADED)]
+        with pytest.raises(Exception, match="(?i)date"):
+            layers(spark, ledger=ledger).clean_transactions.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
