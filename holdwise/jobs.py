@@ -209,6 +209,11 @@ def price_staleness(spark, root, **kw) -> DataFrame:
     return diagnostics.price_staleness(m.dim_assets, m.clean_prices, m.bounds, m.params.as_of)
 
 
+def fx_rate_staleness(spark, root, **kw) -> DataFrame:
+    m = layers(spark, root, **kw)
+    return diagnostics.fx_rate_staleness(m.dim_assets, m.clean_fx_rates, m.bounds, m.params.as_of)
+
+
 def fx_coverage_gaps(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
     return diagnostics.fx_coverage_gaps(

@@ -87,6 +87,21 @@ def price_staleness(assets: DataFrame, prices: DataFrame, bounds, as_of) -> Data
     )
 
 
+def fx_rate_staleness(assets: DataFrame, fx: DataFrame, bounds, as_of) -> DataFrame:
+    """Per asset currency: the last calendar day up to as_of with a real
+    (not filled) rate, and its age in days; NULL when never rated (always
+    so for the base currency, which has no rate)."""
+    currencies = assets.filter(F.col("currency_code").isNotNull()).select("currency_code").distinct()
+    last = (
+        fx.filter(F.col("rate").isNotNull() & ts.in_calendar("date", bounds))
+        .groupBy("currency_code").agg(F.max("date").alias("last_rate_date"))
+    )
+    return currencies.join(last, "currency_code", "left").select(
+        "currency_code", "last_rate_date",
+        F.datediff(F.lit(as_of), F.col("last_rate_date")).cast("int").alias("days_stale"),
+    )
+
+
 def fx_coverage_gaps(tx: DataFrame, assets: DataFrame, fx: DataFrame, bounds, base: str) -> DataFrame:
     """Per non-base asset currency: its first rated calendar day and the
     number of trade-fact rows of its assets dated on a calendar day before

@@ -49,6 +49,7 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "duplicate_price_days": ("operators", ["clean_prices"]),
     "never_priced_assets": ("operators", ["dim_assets", "clean_transactions", "fact_asset_prices"]),
     "price_staleness": ("operators", ["dim_assets", "clean_prices", "calendar_bounds"]),
+    "fx_rate_staleness": ("operators", ["dim_assets", "clean_fx_rates", "calendar_bounds"]),
     "fx_coverage_gaps": ("operators", ["fact_fx_rates", "dim_assets", "fact_transactions", "dim_date"]),
     "ticker_variants": ("operators", []),
     "repeated_ledger_lines": ("operators", []),
