@@ -17,9 +17,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def ledger_scan(spark: SparkSession, path: str) -> DataFrame:
-    """The landed trade ledger exactly as entered, with its fixed schema."""
-    return spark.read.schema(schemas.TRADE_LEDGER).parquet(path)
+def ledger_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The landed trade ledger exactly as entered, with its fixed schema.
+
+    ``fmt`` is ``parquet`` or ``csv`` (header line with the column names,
+    as a spreadsheet export lands). An empty landing gives no rows and the
+    same schema."""
+    reader = spark.read.schema(schemas.TRADE_LEDGER)
+    if fmt == "csv":
+        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+    return reader.parquet(path)
+
+
+def table_sql(spark: SparkSession, root: str, sql: str, tables: list[str] | None = None) -> DataFrame:
+    """Run a SQL query over the raw tables of ``root``, each registered as
+    a temporary view under its table name."""
+    for name in tables or list(schemas.RAW_SCHEMAS):
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return spark.sql(sql)
 
 
 @dataclass(frozen=True)
