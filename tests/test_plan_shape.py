@@ -1,19 +1,45 @@
-"""The flagship plan stays inside the JVM, prunes its scans and shuffles
-only on the asset key after the trades are reduced."""
+"""Plans stay inside the JVM, prune their scans, never form all pairs and
+never funnel rows through an unpartitioned window."""
+
+import re
+
+import pytest
 
 from holdwise import jobs
 
+READ_ONLY = [
+    "ledger_scan", "price_payloads", "metadata_payloads", "fx_payloads", "payload_rejects", "catalog_diff",
+    "active_tickers", "all_tickers", "active_currencies", "clean_transactions", "clean_prices",
+    "clean_fx_rates", "clean_metadata", "dim_assets", "dim_date", "fact_transactions",
+    "fact_asset_prices", "fact_fx_rates", "daily_trade_flows", "position_grid", "rolling_positions",
+    "daily_snapshot", "daily_snapshot_base_parity", "value_over_time", "top_bottom_performers",
+    "asset_allocation", "return_attribution", "holdings_as_of", "value_by_currency",
+    "allocation_by_exchange", "month_end_values", "monthly_net_investment", "value_change_daily",
+    "approx_distinct_tickers_by_month", "position_value_quantiles", "orphan_trades",
+    "currency_conflicts", "duplicate_price_days", "never_priced_assets", "price_staleness",
+    "fx_rate_staleness", "fx_coverage_gaps", "ticker_variants", "repeated_ledger_lines",
+    "late_arrivals", "check_not_null", "check_unique", "check_relationship", "check_non_negative",
+    "check_net_position", "check_unique_combination", "check_not_future", "quality_report",
+    "snapshot_restatement",
+]
+BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+UNPARTITIONED_WINDOW = re.compile(r"\bWindow \[.*\], \[\], \[")
+
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_snapshot_plan(spark, data_dir):
-    df = jobs.daily_snapshot(spark, f"{data_dir}/sf0.01", as_of="2026-06-30")
-    plan = plan_text(df)
-    for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert banned not in plan
-    # The ledger scan reads only the columns the valuation needs.
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_plan_shape(spark, data_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    for banned in BANNED:
+        assert banned not in plan, banned
+    assert not UNPARTITIONED_WINDOW.search(plan)
+
+
+def test_snapshot_scans_are_pruned(spark, data_dir):
+    plan = plan_text(jobs.daily_snapshot(spark, f"{data_dir}/sf0.01", as_of="2026-06-30"))
     ledger_scans = [line for line in plan.splitlines() if "trade_ledger" in line and "ReadSchema" in line]
     assert ledger_scans and all("loaded_at" not in line for line in ledger_scans)
     assert "Window" in plan
