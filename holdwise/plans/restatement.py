@@ -35,9 +35,20 @@ def _differs(a: str, b: str) -> F.Column:
 
 
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
-    """After-rows that are new or whose measures differ from before."""
+    """After-rows that are new or whose measures differ from before.
+
+    Both snapshots come out of their window already hash-partitioned on
+    ticker_id, so they are unioned and grouped on the key instead of
+    joined: the grouping reuses that partitioning rather than shuffling
+    both sides again on (date_id, ticker_id)."""
     b = before.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in SNAPSHOT_MEASURES], F.lit(True).alias("_b"))
-    j = after.join(b, KEY, "left")
+    a = after.select(*KEY, *SNAPSHOT_MEASURES, F.lit(True).alias("_a"))
+    both = a.unionByName(b, allowMissingColumns=True).groupBy(*KEY).agg(
+        *[F.max(c).alias(c) for c in SNAPSHOT_MEASURES],
+        *[F.max(f"b_{c}").alias(f"b_{c}") for c in SNAPSHOT_MEASURES],
+        F.max("_a").alias("_a"), F.max("_b").alias("_b"),
+    )
+    j = both.filter(F.col("_a"))
     changed = F.col("_b").isNull()
     for c in SNAPSHOT_MEASURES:
         changed = changed | _differs(c, f"b_{c}")
