@@ -55,6 +55,9 @@ def test_dense_facts(spark):
     assert len(prices) == 15 and sum(r.asset_price is None for r in prices) == 3
     rates = m.fact_fx_rates.collect()
     assert len(rates) == 15 and sum(r.currency_rate is None for r in rates) == 8
+    assert len({r.asset_price_id for r in prices}) == 15
+    assert len({r.currency_rate_id for r in rates}) == 15
+    assert len({r.transaction_id for r in m.fact_transactions.collect()}) == 5
 
 
 def test_asset_key_is_md5_prefix(spark):
