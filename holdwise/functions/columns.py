@@ -86,3 +86,8 @@ def strip_ws(c) -> Column:
     """Remove leading and trailing white space, Unicode white space included
     (tabs, no-break spaces); ``F.trim`` would strip spaces only."""
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+
+
+def utc_day(c) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(86_400_000_000)).cast("int"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdwise.functions.columns import asset_key, date_key, ledger_date, strip_ws
+from holdwise.functions.columns import asset_key, date_key, ledger_date, strip_ws, utc_day
 from holdwise.operators import timeseries as ts
 from holdwise.schemas import LEDGER_ENTERED
 
@@ -156,12 +156,6 @@ def repeated_ledger_lines(raw_ledger: DataFrame) -> DataFrame:
     )
 
 
-def utc_day(c) -> F.Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
-
-
 def late_arrivals(raw_ledger: DataFrame) -> DataFrame:
     """Per nightly load: rows, rows older than a day, and the largest lag."""
     lag = F.datediff(utc_day("loaded_at"), ledger_date("trade_date"))

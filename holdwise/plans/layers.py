@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.config import Params
-from holdwise.functions.columns import quote_day, whole_date
+from holdwise.functions.columns import quote_day, utc_day, whole_date
 from holdwise.operators import clean, star, valuation
 from holdwise.operators import timeseries as ts
 from holdwise.sources.tables import RawTables
@@ -23,10 +23,7 @@ from holdwise.sources.tables import RawTables
 
 def default_as_of(ledger: DataFrame) -> dt.date | None:
     """The UTC day before the latest ledger load: what a nightly run values."""
-    last = ledger.agg(F.max("loaded_at").alias("m")).first()["m"]
-    if last is None:
-        return None
-    return last.date() - dt.timedelta(days=1)
+    return ledger.agg(F.date_sub(utc_day(F.max("loaded_at")), 1).alias("d")).first()["d"]
 
 
 def resolve(raw: RawTables, params: Params | None) -> Params:

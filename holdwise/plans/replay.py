@@ -20,15 +20,16 @@ chunk is recorded, so a stopped replay resumes after its last chunk.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from holdwise.config import RESIDUE, Params
-from holdwise.functions.columns import date_key, ledger_date, per_rate
+from holdwise.functions.columns import date_key, ledger_date, per_rate, utc_day
 from holdwise.operators import timeseries as ts
 from holdwise.operators.clean import clean_metadata
-from holdwise.operators.diagnostics import utc_day
 from holdwise.plans.layers import Layers
 from holdwise.sources import store
 from holdwise.sources.tables import RawTables
@@ -50,6 +51,12 @@ STATE = T.StructType([
 TRADE, PRICE, RUN, SEED = 0, 1, 2, -1
 
 
+def _new_year(year: int) -> F.Column:
+    """1 January of ``year``, 00:00 UTC, as a timestamp."""
+    epoch = int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    return F.timestamp_seconds(F.lit(epoch))
+
+
 def _midnight_after(date_col) -> F.Column:
     """UTC midnight starting the day after ``date_col``."""
     return F.timestamp_seconds((F.unix_date(date_col) + 1).cast("long") * 86400)
@@ -123,18 +130,20 @@ class Replay:
         return day.join(self.assets.select("ticker"), "ticker", "left_semi").select(
             "ticker", _midnight_after(F.col("date")).alias("at"), "price")
 
-    def run_chunk(self, spark: SparkSession, lo, hi, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Per-run results for runs with lo <= loaded_at < hi, and the state
-        (per-ticker totals and last price) at hi."""
-        in_chunk = (F.col("at") >= F.lit(lo)) & (F.col("at") < F.lit(hi))
+    def run_chunk(self, spark: SparkSession, lo_year: int, hi_year: int, state: DataFrame):
+        """Per-run results for runs loaded from 1 January of ``lo_year`` up
+        to 1 January of ``hi_year`` (UTC), and the state (per-ticker totals
+        and last price) at the end of the chunk."""
+        lo, hi = _new_year(lo_year), _new_year(hi_year)
+        in_chunk = (F.col("at") >= lo) & (F.col("at") < hi)
         trades = self.trade_events().filter(in_chunk)
         prices = self.price_events().filter(in_chunk)
-        runs = self.runs.filter((F.col("loaded_at") >= F.lit(lo)) & (F.col("loaded_at") < F.lit(hi)))
+        runs = self.runs.filter((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
         runs_by_day, _ = ts.bounded_broadcast(runs.withColumn("day", utc_day("loaded_at")), bound=self.run_count)
         markers = self.assets.select(
             "ticker", "currency_code", "first", "until", F.lit(RUN).alias("kind"),
-            F.greatest(F.col("first"), F.lit(lo).cast("timestamp")).alias("from_ts"),
-            F.least(F.coalesce("until", F.lit(hi).cast("timestamp")), F.lit(hi).cast("timestamp")).alias("to_ts"),
+            F.greatest(F.col("first"), lo).alias("from_ts"),
+            F.least(F.coalesce("until", hi), hi).alias("to_ts"),
         ).filter(F.col("from_ts") < F.col("to_ts"))
 
         cols = ["ticker", "kind", "at", "q", "cb", "price", "currency_code", "first", "until", "from_ts", "to_ts"]
@@ -151,7 +160,7 @@ class Replay:
 
         seed = state.select("ticker", F.col("price_at").alias("at"), "q", "cb", "price")
         events = (
-            shape(seed.withColumn("at", F.lit(lo).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")), SEED)
+            shape(seed.withColumn("at", lo - F.expr("INTERVAL 1 MICROSECOND")), SEED)
             .unionByName(shape(trades, TRADE)).unionByName(shape(prices, PRICE))
             .unionByName(shape(markers, None))
             .repartition("ticker")
@@ -211,11 +220,10 @@ def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None,
     state = spark.createDataFrame([], STATE)
     starts = [] if span[0] is None else list(range(span[0], span[1] + 1, years_per_chunk))
     for y in starts:
-        lo, hi = f"{y}-01-01 00:00:00", f"{y + years_per_chunk}-01-01 00:00:00"
         if str(y) in done:
             state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
             continue
-        result, new_state, events = replay.run_chunk(spark, lo, hi, state)
+        result, new_state, events = replay.run_chunk(spark, y, y + years_per_chunk, state)
         result.write.mode("overwrite").parquet(f"{out}/runs/year={y}")
         new_state.select(*STATE.fieldNames()).write.mode("overwrite").parquet(f"{out}/state/{y}")
         store.write_text(spark, f"{out}/_done/{y}", "done")

@@ -145,3 +145,11 @@ def test_as_of_before_first_date(spark):
 def test_default_as_of_is_day_before_last_load(spark):
     m = Layers(example.raw_tables(spark))
     assert m.params.as_of == dt.date(2026, 5, 5)
+
+
+def test_default_as_of_ignores_session_time_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert Layers(example.raw_tables(spark)).params.as_of == dt.date(2026, 5, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
