@@ -60,11 +60,25 @@ def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def snapshot_restatement(raw: RawTables, params: Params, cutoff) -> DataFrame:
     """Snapshot rows that change when ledger rows loaded at or after
-    ``cutoff`` are added to those loaded before it."""
+    ``cutoff`` are added to those loaded before it.
+
+    Only assets whose tickers appear in the newer rows can change: an
+    asset's dimension rows, flows and prices come from its own ticker, and
+    each currency's rates fill independently. Both snapshots are therefore
+    built for those assets only, unless the calendar itself moved, in which
+    case every asset is compared."""
     params = Layers(raw, params).params
-    before = Layers(raw.ledger_loaded_before(cutoff), params).daily_snapshot
-    after = Layers(raw, params).daily_snapshot
-    return compare_snapshots(before, after)
+    before = Layers(raw.ledger_loaded_before(cutoff), params)
+    after = Layers(raw, params)
+    if before.bounds == after.bounds:
+        touched = (
+            raw.ledger.filter(F.col("loaded_at") >= F.lit(cutoff))
+            .select(asset_key(F.upper("ticker")).alias("ticker_id"))
+            .filter(F.col("ticker_id").isNotNull()).distinct()
+        )
+        for m in (before, after):
+            m.snapshot_assets = m.snapshot_assets.join(touched, "ticker_id", "left_semi")
+    return compare_snapshots(before.daily_snapshot, after.daily_snapshot)
 
 
 def store_snapshot(spark: SparkSession, raw: RawTables, params: Params, table: str) -> str:
