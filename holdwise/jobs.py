@@ -8,7 +8,6 @@ day before the latest ledger load and ``floor`` to 2000-01-01.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_FLOOR, Params
 from holdwise.operators import diagnostics, quality, reports, worklists

@@ -1,4 +1,3 @@
-import datetime as dt
 
 from holdwise import schemas
 from holdwise.sources.tables import ledger_scan, table_sql

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from holdwise.config import Params
 from holdwise.functions.columns import asset_key
@@ -10,7 +9,6 @@ from holdwise.plans import checks
 from holdwise.plans.layers import Layers
 from tests import example
 
-KEY = {"AAA": None, "BBB": None, "CCC": None}
 
 
 def build(spark, **kw):
