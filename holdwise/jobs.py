@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_FLOOR, Params
-from holdwise.operators import diagnostics, quality, reports, worklists
+from holdwise.operators import diagnostics, quality, reports, valuation, worklists
 from holdwise.plans.layers import Layers
 from holdwise.plans import checks
 from holdwise.sources import payloads
@@ -169,6 +169,11 @@ def monthly_net_investment(spark, root, **kw) -> DataFrame:
     return reports.monthly_net_investment(m.daily_trade_flows, m.dim_date)
 
 
+def cash_flows_by_month(spark, root, **kw) -> DataFrame:
+    m = layers(spark, root, **kw)
+    return valuation.cash_flows_by_month(m.clean_transactions, m.snapshot_assets, m.rate_grid, m.bounds)
+
+
 def value_change_daily(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
     values = reports.value_over_time(m.daily_snapshot, m.dim_date)

@@ -121,3 +121,35 @@ def daily_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
             "cumulative_amount", "market_value", "market_value_base",
             "cumulative_cost", "cumulative_cost_base", "market_value_on_cost_currency"]],
     )
+
+
+def cash_flows_by_month(tx: DataFrame, assets: DataFrame, rates: DataFrame, bounds) -> DataFrame:
+    """Per asset and calendar month: money put in by buys and taken out by
+    sales, in local currency and converted at each trade day's rate, kept
+    apart instead of netted (the snapshot's cost is their difference).
+    Trades with a NULL rate add nothing in base currency."""
+    trades = (
+        tx.filter(ts.in_calendar("date", bounds))
+        .join(assets.select("ticker"), "ticker", "left_semi")
+        .withColumn("date_id", date_key("date"))
+        .join(rates, ["date_id", "currency_code"], "left")
+        .withColumn("cost", F.col("trade_price") * F.col("amount"))
+        .withColumn("cost_base", per_rate("cost", "currency_rate"))
+    )
+    buy, sell = F.col("amount") > 0, F.col("amount") < 0
+    zero = F.lit(0.0)
+    return (
+        trades.groupBy(F.year("date").cast("long").alias("date_year"),
+                       F.month("date").cast("long").alias("date_month"), "ticker")
+        .agg(
+            F.sum(F.when(buy, F.col("cost"))).alias("bought_cost"),
+            F.sum(F.when(sell, -F.col("cost"))).alias("sold_proceeds"),
+            F.sum(F.when(buy, F.col("cost_base"))).alias("bought_cost_base"),
+            F.sum(F.when(sell, -F.col("cost_base"))).alias("sold_proceeds_base"),
+        )
+        .select(
+            "date_year", "date_month", asset_key("ticker").alias("ticker_id"),
+            *[F.coalesce(c, zero).alias(c) for c in
+              ("bought_cost", "sold_proceeds", "bought_cost_base", "sold_proceeds_base")],
+        )
+    )

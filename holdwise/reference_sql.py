@@ -35,6 +35,7 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "rolling_positions": ("operators", ["position_grid", "$rates"]),
     "daily_snapshot": ("operators", ["rolling_positions"]),
     "value_over_time": ("operators", ["dim_date", "daily_snapshot"]),
+    "cash_flows_by_month": ("operators", ["fact_transactions", "snapshot_assets", "dim_date", "$rates"]),
     "top_bottom_performers": ("operators", ["daily_snapshot", "dim_assets"]),
     "asset_allocation": ("operators", ["daily_snapshot", "dim_assets"]),
     "return_attribution": ("operators", ["daily_snapshot"]),

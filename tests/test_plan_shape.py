@@ -15,6 +15,7 @@ READ_ONLY = [
     "daily_snapshot", "daily_snapshot_base_parity", "value_over_time", "top_bottom_performers",
     "asset_allocation", "return_attribution", "holdings_as_of", "value_by_currency",
     "allocation_by_exchange", "month_end_values", "monthly_net_investment", "value_change_daily",
+    "cash_flows_by_month",
     "approx_distinct_tickers_by_month", "position_value_quantiles", "orphan_trades",
     "currency_conflicts", "duplicate_price_days", "never_priced_assets", "price_staleness",
     "fx_rate_staleness", "fx_coverage_gaps", "ticker_variants", "repeated_ledger_lines",

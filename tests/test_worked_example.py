@@ -151,3 +151,16 @@ def test_default_as_of_ignores_session_time_zone(spark):
         assert Layers(example.raw_tables(spark)).params.as_of == dt.date(2026, 5, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_cash_flows_split_buys_and_sales(spark):
+    from holdwise.operators.valuation import cash_flows_by_month
+
+    m = build(spark)
+    rows = {r.ticker_id: r for r in cash_flows_by_month(
+        m.clean_transactions, m.snapshot_assets, m.rate_grid, m.bounds).collect()}
+    aaa = rows[asset_key_of(spark, "AAA")]
+    assert (aaa.bought_cost, aaa.sold_proceeds) == (1000, 480)
+    assert (aaa.bought_cost_base, aaa.sold_proceeds_base) == pytest.approx((800, 240))
+    ccc = rows[asset_key_of(spark, "CCC")]
+    assert (ccc.bought_cost, ccc.sold_proceeds, ccc.bought_cost_base, ccc.sold_proceeds_base) == (50, 60, 0, 120)
