@@ -293,10 +293,12 @@ def materialize_layers(spark, root, marts_root=None, **kw) -> DataFrame:
     return warehouse.materialize_layers(spark, m.raw, marts_root or fresh_dir(spark, "marts"), m.params)
 
 
-def history_replay(spark, root, out=None, floor=DEFAULT_FLOOR) -> DataFrame:
+def history_replay(spark, root, out=None, floor=DEFAULT_FLOOR, years_per_chunk: int = 3) -> DataFrame:
     """Every nightly run's portfolio value as known that night; ``out``
-    keeps progress so a stopped replay resumes (default: a new folder)."""
+    keeps progress so a stopped replay resumes after its last finished
+    chunk of ``years_per_chunk`` years (default: a new folder)."""
     from holdwise.plans import replay
     from holdwise.session import fresh_dir
 
-    return replay.history_replay(spark, RawTables.read(spark, root), out or fresh_dir(spark, "replay"), floor)
+    return replay.history_replay(spark, RawTables.read(spark, root), out or fresh_dir(spark, "replay"),
+                                 floor, years_per_chunk)
