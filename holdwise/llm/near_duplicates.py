@@ -116,16 +116,24 @@ def similar(left: np.ndarray, right: np.ndarray, sets: Sets, marks: np.ndarray,
 
 
 def connected(edges: DataFrame) -> DataFrame:
-    """Smallest id of every node's connected component, for edges (a, b) of ids."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("id")).agg(F.least(F.first("a"), F.min("b")).alias("group")).checkpoint()
-    while True:
-        near = both.join(labels.select(F.col("id").alias("b"), "group"), "b").groupBy(F.col("a").alias("id")).agg(F.min("group").alias("near"))
-        jump = labels.select(F.col("id").alias("group"), F.col("group").alias("far"))
-        new = labels.join(near, "id").join(jump, "group").select("id", F.least("near", "far").alias("group"), (F.least("near", "far") < F.col("group")).alias("moved")).checkpoint()
-        labels = new.drop("moved")
-        if new.where("moved").isEmpty():
-            return labels
+    """Smallest id of every node's connected component, for edges (a, b) of ids.
+
+    In each round every node joins its smallest neighbour, and edges are redrawn
+    between what the nodes have joined, so that few of them are left soon.
+    """
+    edges = edges.distinct().checkpoint()
+    ends = edges.select(F.col("a").alias("id")).union(edges.select("b")).distinct()
+    labels = ends.select("id", F.col("id").alias("group")).checkpoint()
+    while not edges.isEmpty():
+        both = edges.union(edges.select("b", "a"))
+        parents = both.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("node"), F.least("a", "least").alias("parent")).checkpoint()
+        redrawn = (
+            edges.join(parents, F.col("a") == F.col("node")).select(F.col("parent").alias("a"), "b")
+            .join(parents, F.col("b") == F.col("node")).select("a", F.col("parent").alias("b"))
+        )
+        edges = redrawn.where("a != b").distinct().checkpoint()
+        labels = labels.join(parents, F.col("group") == F.col("node"), "left").select("id", F.coalesce("parent", "group").alias("group")).checkpoint()
+    return labels
 
 
 def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = WORDS, block_rows: int = BLOCK_ROWS) -> DataFrame:
