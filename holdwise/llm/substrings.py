@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from holdwise.llm.words import Words, owners, run_hashes, slices, split_words, word_hashes
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 GROUP_BYTES = 16 << 20
 LAST_ID = np.iinfo(np.int64).max
 

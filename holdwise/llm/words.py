@@ -8,13 +8,12 @@ consecutive words follow from prefix sums, so no Python code runs per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -67,16 +66,17 @@ def split_words(buffer: np.ndarray, offsets: np.ndarray, separators: np.ndarray
     return Words(buffer, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, size: int) -> np.ndarray:
-    factors = np.full(size, base, np.uint64)
-    factors[0] = 1
-    return np.multiply.accumulate(factors)
+# Powers computed so far, by base.
+_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, size: int) -> np.ndarray:
     """The powers 0 to `size` - 1 of an odd base, modulo 2**64."""
-    return _powers(base % 2**64, 1 << max(10, size.bit_length()))[:size]
+    if len(_powers.get(base, ())) < size:
+        factors = np.full(size + size // 4, base, np.uint64)
+        factors[0] = 1
+        _powers[base] = np.multiply.accumulate(factors, out=factors)
+    return _powers[base][:size]
 
 
 def scramble(codes: np.ndarray) -> np.ndarray:
@@ -89,7 +89,9 @@ def scramble(codes: np.ndarray) -> np.ndarray:
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash `codes[start:end]` for every pair; equal runs have equal hashes wherever they stand."""
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(codes)), out=sums[1:])
+    np.add(codes, np.uint64(1), out=sums[1:])
+    sums[1:] *= powers(BASE, len(codes))
+    np.cumsum(sums, out=sums)
     return scramble((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 2**64), len(codes) + 1)[starts])
 
 
