@@ -19,9 +19,12 @@ from holdwise.llm.quality_rules import judge_quality
 from holdwise.llm.sharding import balanced_shards
 from holdwise.llm.substrings import remove_repeats
 from holdwise.llm.toxicity import grade_toxicity, train_toxicity
+from holdwise.session import work_dir
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents table, in a session that has a folder for checkpoints."""
+    work_dir(spark)
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
