@@ -13,14 +13,15 @@ the replay puts three kinds of events on one timeline per ticker:
   only if its metadata is unambiguous.
 
 One shuffle on the ticker and one window then give every run's quantity,
-base cost and last price. Runs are processed in chunks by year; each chunk
-starts from the per-ticker totals left by the previous one, and a finished
-chunk is recorded, so a stopped replay resumes after its last chunk.
+base cost and last price. Runs are valued in stretches of a few years; each
+stretch starts from the per-ticker totals of all earlier events. A replay first
+looks up which runs it has valued already and only values the others, so it
+can be stopped at any time and picks up runs that were added since.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,20 +42,7 @@ RESULT = T.StructType([
     T.StructField("cumulative_cost_base", T.DoubleType()),
     T.StructField("open_assets", T.LongType()),
 ])
-STATE = T.StructType([
-    T.StructField("ticker", T.StringType()),
-    T.StructField("q", T.DoubleType()),
-    T.StructField("cb", T.DoubleType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("price_at", T.TimestampType()),
-])
-TRADE, PRICE, RUN, SEED = 0, 1, 2, -1
-
-
-def _new_year(year: int) -> F.Column:
-    """1 January of ``year``, 00:00 UTC, as a timestamp."""
-    epoch = int(dt.datetime(year, 1, 1, tzinfo=dt.timezone.utc).timestamp())
-    return F.timestamp_seconds(F.lit(epoch))
+TRADE, PRICE, RUN = 0, 1, 2
 
 
 def _midnight_after(date_col) -> F.Column:
@@ -130,15 +118,13 @@ class Replay:
         return day.join(self.assets.select("ticker"), "ticker", "left_semi").select(
             "ticker", _midnight_after(F.col("date")).alias("at"), "price")
 
-    def run_chunk(self, spark: SparkSession, lo_year: int, hi_year: int, state: DataFrame):
-        """Per-run results for runs loaded from 1 January of ``lo_year`` up
-        to 1 January of ``hi_year`` (UTC), and the state (per-ticker totals
-        and last price) at the end of the chunk."""
-        lo, hi = _new_year(lo_year), _new_year(hi_year)
-        in_chunk = (F.col("at") >= lo) & (F.col("at") < hi)
-        trades = self.trade_events().filter(in_chunk)
-        prices = self.price_events().filter(in_chunk)
-        runs = self.runs.filter((F.col("loaded_at") >= lo) & (F.col("loaded_at") < hi))
+    def value_runs(self, runs: DataFrame, first: int, last: int) -> tuple[DataFrame, DataFrame]:
+        """Results of the given runs, loaded between two instants (microseconds
+        since 1970, both included), and the cached events they stem from."""
+        lo, hi = F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last + 1))
+        in_stretch = (F.col("at") >= lo) & (F.col("at") < hi)
+        trades = self.trade_events().filter(in_stretch)
+        prices = self.price_events().filter(in_stretch)
         runs_by_day, _ = ts.bounded_broadcast(runs.withColumn("day", utc_day("loaded_at")), bound=self.run_count)
         markers = self.assets.select(
             "ticker", "currency_code", "first", "until", F.lit(RUN).alias("kind"),
@@ -158,9 +144,13 @@ class Replay:
                     df = df.withColumn(c, F.lit(None).cast(t))
             return df.select(*cols)
 
-        seed = state.select("ticker", F.col("price_at").alias("at"), "q", "cb", "price")
+        # All that happened before, as one trade and one price per ticker.
+        before = F.lit(first - 1)
+        traded = self.trade_events().filter(F.col("at") < lo).groupBy("ticker").agg(F.sum("q").alias("q"), F.sum("cb").alias("cb"))
+        priced = self.price_events().filter(F.col("at") < lo).groupBy("ticker").agg(F.max_by("price", "at").alias("price"))
         events = (
-            shape(seed.withColumn("at", lo - F.expr("INTERVAL 1 MICROSECOND")), SEED)
+            shape(traded.withColumn("at", F.timestamp_micros(before)), TRADE)
+            .unionByName(shape(priced.withColumn("at", F.timestamp_micros(before)), PRICE))
             .unionByName(shape(trades, TRADE)).unionByName(shape(prices, PRICE))
             .unionByName(shape(markers, None))
             .repartition("ticker")
@@ -195,39 +185,36 @@ class Replay:
             F.coalesce("cb", F.lit(0.0)).alias("cumulative_cost_base"),
             F.coalesce("open_assets", F.lit(0)).cast("long").alias("open_assets"),
         )
-        new_state = (
-            events.filter(F.col("kind") != RUN)
-            .groupBy("ticker")
-            .agg(
-                F.sum("q").alias("q"), F.sum("cb").alias("cb"),
-                F.max_by("price", F.when(F.col("price").isNotNull(), F.col("at"))).alias("price"),
-                F.max(F.when(F.col("price").isNotNull(), F.col("at"))).alias("price_at"),
-            )
-        )
-        return result, new_state, events
+        return result, events
+
+
+def finished_runs(spark: SparkSession, out: str) -> DataFrame:
+    """Results of all stretches that were written completely."""
+    done = [f"{out}/runs/{name}" for name in store.list_names(spark, f"{out}/_done") if not name.startswith(".")]
+    return spark.read.schema(RESULT).parquet(*done) if done else spark.createDataFrame([], RESULT)
 
 
 def history_replay(spark: SparkSession, raw: RawTables, out: str, floor=None,
-                   years_per_chunk: int = 3) -> DataFrame:
-    """Value every nightly run as of its own yesterday; results and the
-    carried state are written under ``out`` chunk by chunk (each chunk spans
-    ``years_per_chunk`` calendar years of runs), and chunks already recorded
-    there are skipped."""
+                   years_per_stretch: int = 3) -> DataFrame:
+    """Value every nightly run as of its own yesterday.
+
+    Results are written under ``out`` in stretches of ``years_per_stretch``
+    calendar years. Runs found there are not valued again."""
     replay = Replay(raw, floor or Params().floor)
-    replay.cache_events()
-    span = replay.runs.agg(F.min(F.year(utc_day("loaded_at"))), F.max(F.year(utc_day("loaded_at")))).first()
-    done = set(store.list_names(spark, f"{out}/_done"))
-    state = spark.createDataFrame([], STATE)
-    starts = [] if span[0] is None else list(range(span[0], span[1] + 1, years_per_chunk))
-    for y in starts:
-        if str(y) in done:
-            state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
-            continue
-        result, new_state, events = replay.run_chunk(spark, y, y + years_per_chunk, state)
-        result.write.mode("overwrite").parquet(f"{out}/runs/year={y}")
-        new_state.select(*STATE.fieldNames()).write.mode("overwrite").parquet(f"{out}/state/{y}")
-        store.write_text(spark, f"{out}/_done/{y}", "done")
+    open_runs = replay.runs.join(finished_runs(spark, out).select("loaded_at"), "loaded_at", "left_anti").cache()
+    instant = F.unix_micros("loaded_at")
+    # One row per few years.
+    stretches = open_runs.groupBy(F.floor(F.year(utc_day("loaded_at")) / years_per_stretch).alias("stretch")).agg(
+        F.min(instant).alias("first"), F.max(instant).alias("last")).orderBy("first").collect()
+    if stretches:
+        replay.cache_events()
+    for _, first, last in stretches:
+        runs = open_runs.filter(instant.between(first, last))
+        result, events = replay.value_runs(runs, first, last)
+        name = uuid.uuid4().hex
+        result.write.parquet(f"{out}/runs/{name}")
+        store.write_text(spark, f"{out}/_done/{name}", "done")
         events.unpersist()
-        state = spark.read.schema(STATE).parquet(f"{out}/state/{y}")
+    open_runs.unpersist()
     replay.layers.release()
-    return spark.read.parquet(f"{out}/runs").select(*RESULT.fieldNames())
+    return finished_runs(spark, out)

@@ -72,7 +72,7 @@ def snapshot_restatement(raw: RawTables, params: Params, cutoff) -> DataFrame:
     after = Layers(raw, params)
     if before.bounds == after.bounds:
         touched = (
-            raw.ledger.filter(F.col("loaded_at") >= F.lit(cutoff))
+            raw.ledger_loaded_since(cutoff).ledger
             .select(asset_key(F.upper("ticker")).alias("ticker_id"))
             .filter(F.col("ticker_id").isNotNull()).distinct()
         )
@@ -105,9 +105,7 @@ def snapshot_upsert(spark: SparkSession, raw: RawTables, params: Params, table:
     if old.bounds != new.bounds:
         return store.replace_table(spark, new.daily_snapshot, table)
 
-    fresh = new.clean_transactions.join(
-        raw.ledger.filter(F.col("loaded_at") >= F.lit(cutoff)).select(F.upper("ticker").alias("ticker")).distinct(),
-        "ticker", "left_semi")
+    fresh = Layers(raw.ledger_loaded_since(cutoff), old.params).clean_transactions
     touched = (
         fresh.filter(F.col("ticker").isNotNull())
         .groupBy("ticker").agg(F.min("date").alias("since"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,18 +29,20 @@ def work_dir(spark: SparkSession, explicit: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     An explicit argument wins; otherwise the cluster's ``spark.checkpoint.dir``
-    is used. There is no machine-local fallback: on a cluster every executor
-    must see the same folder.
+    is used. Only a session that runs on this machine alone gets a temporary
+    folder if it has none: on a cluster every executor must see the same one.
     """
     if explicit:
         return explicit.rstrip("/")
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    found = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir or pass one explicitly"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir or pass one explicitly"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        found = context.getCheckpointDir()
     return found.rstrip("/")
 
 

@@ -38,13 +38,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file; fails if it already exists."""
+    """Create a small file; fails if it already exists.
+
+    The text is written under a temporary name first, so that no reader finds
+    the file without it. Names that start with a dot are not markers."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    folder, name = path.rsplit("/", 1)
+    temporary = _fs(spark, f"{folder}/.{name}-{uuid.uuid4().hex}")[1]
+    out = fs.create(temporary, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(p) or not fs.rename(temporary, p):
+        raise FileExistsError(path)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def table_sql(spark: SparkSession, root: str, sql: str, tables: list[str] | None
     return spark.sql(sql)
 
 
+def utc_instant(value) -> F.Column:
+    """A time given as text is in UTC, whatever the session's time zone."""
+    return F.lit(f"{value}Z").cast("timestamp") if isinstance(value, str) else F.lit(value)
+
+
 @dataclass(frozen=True)
 class RawTables:
     """The four raw inputs of the star schema."""
@@ -57,7 +62,8 @@ class RawTables:
 
     def ledger_loaded_before(self, cutoff) -> "RawTables":
         """The same tables as known before a ledger load time (other tables whole)."""
-        return RawTables(
-            ledger=self.ledger.filter(F.col("loaded_at") < F.lit(cutoff)),
-            prices=self.prices, fx=self.fx, catalog=self.catalog,
-        )
+        return replace(self, ledger=self.ledger.filter(F.col("loaded_at") < utc_instant(cutoff)))
+
+    def ledger_loaded_since(self, cutoff) -> "RawTables":
+        """The same tables with only the ledger rows loaded at or after a time."""
+        return replace(self, ledger=self.ledger.filter(F.col("loaded_at") >= utc_instant(cutoff)))

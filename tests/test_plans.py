@@ -1,6 +1,7 @@
 import datetime as dt
 
 import duckdb
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,10 +120,34 @@ def test_history_replay_matches_per_run_rebuild(spark, data_dir, scratch):
 
 
 def test_history_replay_resumes(spark, data_dir, scratch):
+    """A replay that knew only some nights, or lost a stretch midway, ends like an unbroken one."""
     raw = RawTables.read(spark, f"{data_dir}/sf0.001")
+    whole = replay.history_replay(spark, raw, f"{scratch}/whole").toPandas().sort_values("loaded_at").reset_index(drop=True)
     out = f"{scratch}/replay"
-    first = replay.history_replay(spark, raw, out).toPandas()
+    first = replay.history_replay(spark, raw.ledger_loaded_before("2020-03-01 00:00:00"), out).count()
     done = store.list_names(spark, f"{out}/_done")
-    again = replay.history_replay(spark, raw, out).toPandas()
-    assert store.list_names(spark, f"{out}/_done") == done
-    assert len(first) == len(again)
+    # A stretch that was being written when the replay stopped has no marker.
+    spark.createDataFrame([], replay.RESULT).write.parquet(f"{out}/runs/unfinished")
+    again = replay.history_replay(spark, raw, out).toPandas().sort_values("loaded_at").reset_index(drop=True)
+    assert 0 < first < len(whole) == len(again) == again["loaded_at"].nunique()
+    assert set(done) < set(store.list_names(spark, f"{out}/_done"))
+    pd.testing.assert_frame_equal(again, whole, rtol=1e-9)
+
+
+def test_history_replay_keeps_prices_from_before_the_first_load(spark, scratch):
+    day = dt.datetime(2026, 5, 4, 2, tzinfo=dt.timezone.utc)
+    raw = RawTables(
+        ledger=spark.createDataFrame([("2026-05-03", "AAA", 9.0, "USD", 3.0, day)], "trade_date string, ticker string, trade_price double, currency_code string, amount double, loaded_at timestamp"),
+        prices=spark.createDataFrame([("2025-12-10", "AAA", 20.0)], "dates string, tickers string, price double"),
+        fx=spark.createDataFrame([("2025-12-01", "USD", 2.0)], "dates string, currency_code string, rate double"),
+        catalog=spark.createDataFrame([("AAA", "Asset", "NYSE")], "tickers string, asset_name string, exchange_code string"))
+    assert [r["market_value_base"] for r in replay.history_replay(spark, raw, f"{scratch}/early").collect()] == [30.0]
+
+
+def test_leftover_temporary_marker_is_ignored(spark, scratch):
+    table = f"{scratch}/table"
+    store.replace_table(spark, spark.range(3), table)
+    open(f"{table}/{store.MARKERS}/.000000000002-half", "w").close()
+    assert store.read_current(spark, table, "id long").count() == 3
+    store.replace_table(spark, spark.range(5), table)
+    assert store.read_current(spark, table, "id long").count() == 5
