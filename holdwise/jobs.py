@@ -154,6 +154,11 @@ def value_by_currency(spark, root, **kw) -> DataFrame:
     return reports.value_by_currency(m.daily_snapshot, m.snapshot_assets)
 
 
+def value_by_exchange(spark, root, **kw) -> DataFrame:
+    m = layers(spark, root, **kw)
+    return reports.value_by_exchange(m.daily_snapshot, m.dim_assets)
+
+
 def allocation_by_exchange(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
     return reports.allocation_by_exchange(m.daily_snapshot, m.dim_assets, m.as_of_id)

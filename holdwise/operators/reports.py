@@ -115,6 +115,15 @@ def value_by_currency(snapshot: DataFrame, assets: DataFrame) -> DataFrame:
     )
 
 
+def value_by_exchange(snapshot: DataFrame, assets: DataFrame) -> DataFrame:
+    """Base value per listing exchange per day, 0 while its assets are worth nothing."""
+    return (
+        snapshot.join(assets.select("ticker_id", "exchange_code").dropDuplicates(["ticker_id"]), "ticker_id")
+        .groupBy("date_id", "exchange_code")
+        .agg(F.coalesce(F.sum("market_value_base"), F.lit(0.0)).alias("market_value_base"))
+    )
+
+
 def allocation_by_exchange(snapshot: DataFrame, assets: DataFrame, date_id: int) -> DataFrame:
     """Base value, asset count and share per listing exchange on one day."""
     per = (

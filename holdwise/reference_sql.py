@@ -41,6 +41,7 @@ STEPS: dict[str, tuple[str, list[str]]] = {
     "return_attribution": ("operators", ["daily_snapshot"]),
     "holdings_as_of": ("operators", ["daily_snapshot", "dim_assets", "fact_asset_prices"]),
     "value_by_currency": ("operators", ["daily_snapshot", "snapshot_assets"]),
+    "value_by_exchange": ("operators", ["daily_snapshot", "dim_assets"]),
     "allocation_by_exchange": ("operators", ["daily_snapshot", "dim_assets"]),
     "month_end_values": ("operators", ["dim_date", "value_over_time"]),
     "monthly_net_investment": ("operators", ["dim_date", "daily_trade_flows"]),
