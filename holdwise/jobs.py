@@ -13,7 +13,8 @@ from holdwise.config import DEFAULT_FLOOR, Params
 from holdwise.operators import diagnostics, quality, reports, valuation, worklists
 from holdwise.plans.layers import Layers
 from holdwise.plans import checks
-from holdwise.sources import payloads
+from holdwise.session import fresh_dir
+from holdwise.sources import payloads, store
 from holdwise.sources.tables import RawTables, ledger_scan as _scan_ledger, read_table
 
 
@@ -27,16 +28,24 @@ def ledger_scan(spark, root) -> DataFrame:
     return _scan_ledger(spark, f"{root.rstrip('/')}/trade_ledger.parquet")
 
 
-def price_payloads(spark, root) -> DataFrame:
-    return payloads.price_payloads(read_table(spark, root, "price_responses"))[0]
+def _parsed(parsed: tuple[DataFrame, DataFrame], rejects: str | None) -> DataFrame:
+    """The parsed rows; rejected responses are appended to the ``rejects``
+    table (default: a new folder in the shared work folder)."""
+    rows, bad = parsed
+    store.append_load(bad, rejects or fresh_dir(rows.sparkSession, "rejects"))
+    return rows
 
 
-def metadata_payloads(spark, root) -> DataFrame:
-    return payloads.metadata_payloads(read_table(spark, root, "metadata_responses"))[0]
+def price_payloads(spark, root, rejects=None) -> DataFrame:
+    return _parsed(payloads.price_payloads(read_table(spark, root, "price_responses")), rejects)
 
 
-def fx_payloads(spark, root) -> DataFrame:
-    return payloads.fx_payloads(read_table(spark, root, "fx_responses"))[0]
+def metadata_payloads(spark, root, rejects=None) -> DataFrame:
+    return _parsed(payloads.metadata_payloads(read_table(spark, root, "metadata_responses")), rejects)
+
+
+def fx_payloads(spark, root, rejects=None) -> DataFrame:
+    return _parsed(payloads.fx_payloads(read_table(spark, root, "fx_responses")), rejects)
 
 
 def payload_rejects(spark, root) -> DataFrame:
@@ -292,7 +301,6 @@ def materialize_layers(spark, root, marts_root=None, **kw) -> DataFrame:
     the marts go to ``marts_root`` (default: a new folder in the shared
     work folder)."""
     from holdwise.plans import warehouse
-    from holdwise.session import fresh_dir
 
     m = layers(spark, root, **kw)
     return warehouse.materialize_layers(spark, m.raw, marts_root or fresh_dir(spark, "marts"), m.params)
@@ -303,7 +311,6 @@ def history_replay(spark, root, out=None, floor=DEFAULT_FLOOR, years_per_chunk:
     keeps progress so a stopped replay resumes after its last finished
     chunk of ``years_per_chunk`` years (default: a new folder)."""
     from holdwise.plans import replay
-    from holdwise.session import fresh_dir
 
     return replay.history_replay(spark, RawTables.read(spark, root), out or fresh_dir(spark, "replay"),
                                  floor, years_per_chunk)

@@ -1,6 +1,9 @@
 """Table writes on a shared file system.
 
-Raw feeds are append-only Parquet folders. Tables that are replaced as a
+Raw feeds are append-only Parquet folders with one ``load=<label>`` folder
+per load, whether a stream or a batch job wrote it. A load appears under its
+label in one step, and a label that is already there is not loaded again, so
+any load can be retried. Tables that are replaced as a
 whole (the asset catalog, the published marts) are written to a new version
 folder first; a version becomes visible only when a small marker naming it
 is added to the table's ``_published`` folder. Markers are never rewritten,
@@ -15,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 MARKERS = "_published"
 
@@ -64,9 +68,30 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def append_rows(df: DataFrame, path: str) -> None:
-    """Append to a Parquet folder; nothing already there is touched."""
-    df.write.mode("append").parquet(path)
+def append_load(df: DataFrame, table: str, label: str | None = None) -> str:
+    """Append rows to ``table`` as one load and return the load's folder.
+
+    The rows are written aside and then renamed to ``load=<label>``, so
+    readers see all of them or none. A label already in the table means that
+    an earlier attempt succeeded: its rows stay and nothing is written.
+    Without a label the load gets a new one."""
+    spark = df.sparkSession
+    folder = f"{table}/load={label or uuid.uuid4().hex}"
+    if exists(spark, folder):
+        return folder
+    aside = f"{table}/_incoming/{uuid.uuid4().hex}"
+    df.write.parquet(aside)
+    fs, source = _fs(spark, aside)
+    if not fs.rename(source, _fs(spark, folder)[1]):
+        raise OSError(f"cannot publish {folder}")
+    return folder
+
+
+def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All rows of a table made of loads (none if nothing was loaded yet)."""
+    if not exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
@@ -92,6 +117,12 @@ def publish(spark: SparkSession, table: str, version: str) -> None:
     write_text(spark, f"{table}/{MARKERS}/{next_marker(spark, table)}", version)
 
 
+def drop_version(spark: SparkSession, path: str) -> None:
+    """Delete a superseded version that the calling run published itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def replace_table(spark: SparkSession, df: DataFrame, table: str) -> str:
     """Write ``df`` as a new version of ``table`` and publish it in one step."""
     version = stage_version(table)

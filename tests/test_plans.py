@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import duckdb
 import pandas as pd
@@ -12,6 +13,7 @@ from holdwise.plans.layers import Layers
 from holdwise.reference_sql import render
 from holdwise.sources import store
 from holdwise.sources.tables import RawTables
+from holdwise.streaming import jobs as streams
 from tests import example
 
 
@@ -36,7 +38,7 @@ def test_catalog_replace_swaps_whole_table(spark, scratch):
               ("ZZZ", dt.datetime(2026, 6, 1), '{"detail":"Not found."}')]
     loads.replace_catalog(wh, spark.createDataFrame(bodies, schemas.RESPONSES))
     assert [tuple(r) for r in wh.read("asset_catalog").collect()] == [("AAA", "Alpha", "NYSE")]
-    assert spark.read.parquet(wh.path("rejects")).count() == 1
+    assert wh.rejects().count() == 1
 
 
 def test_daily_ingest_loads_open_positions_only(spark, scratch):
@@ -151,3 +153,33 @@ def test_leftover_temporary_marker_is_ignored(spark, scratch):
     assert store.read_current(spark, table, "id long").count() == 3
     store.replace_table(spark, spark.range(5), table)
     assert store.read_current(spark, table, "id long").count() == 5
+
+
+def test_streams_and_batches_share_a_table_and_retries_add_nothing(spark, scratch):
+    wh = loads.Warehouse(spark, f"{scratch}/wh")
+    ledger = example.raw_tables(spark).ledger
+    ledger.limit(2).write.parquet(f"{scratch}/inbox/a")
+    for _ in range(2):
+        streams.ledger_intake(spark, f"{scratch}/inbox/a", wh.path("trade_ledger"), f"{scratch}/progress")
+    for _ in range(2):
+        wh.append("trade_ledger", ledger.limit(1), "night")
+    wh.append("trade_ledger", ledger.limit(1))
+    assert wh.read("trade_ledger").count() == 4
+    assert wh.read("trade_ledger").schema == schemas.TRADE_LEDGER
+
+
+def test_sheets_keep_their_cells_and_are_archived_after_the_next_batch(spark, scratch):
+    heads = ",".join(streams.SHEET_HEADINGS)
+    # Sheet lines made up for the test: padding, quotes, a comma, a line break, empty cells, a repeat.
+    sheets = {"1.csv": '2024-3-5, aaa ,1.5,usd,2\n2024-3-5, aaa ,1.5,usd,2\n"a ""b"", c\nd",Ö,,"",-1\n', "2.csv": "", "3.csv": "x,y,0.1,EUR,3\n"}
+    os.makedirs(f"{scratch}/inbox")
+    for name, lines in sheets.items():
+        with open(f"{scratch}/inbox/{name}", "w") as f:
+            f.write(f"{heads}\n{lines}")
+        streams.spreadsheet_intake(spark, f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/progress", f"{scratch}/archive")
+    rows = store.read_loads(spark, f"{scratch}/table", schemas.TRADE_LEDGER).drop("loaded_at").collect()
+    twice = ("2024-3-5", " aaa ", 1.5, "usd", 2.0)
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [twice, twice, ('a "b", c\nd', "Ö", None, None, -1.0), ("x", "y", 0.1, "EUR", 3.0)], key=str)
+    archived = {f for _, _, files in os.walk(f"{scratch}/archive") for f in files if f.endswith(".csv")}
+    assert "1.csv" in archived and "3.csv" not in archived
