@@ -140,22 +140,22 @@ def value_over_time(spark, root, **kw) -> DataFrame:
 
 def top_bottom_performers(spark, root, k: int = 5, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
-    return reports.top_bottom_performers(m.daily_snapshot, m.dim_assets, m.as_of_id, k)
+    return reports.top_bottom_performers(m.closing_snapshot, m.dim_assets, m.as_of_id, k)
 
 
 def asset_allocation(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
-    return reports.asset_allocation(m.daily_snapshot, m.dim_assets, m.as_of_id)
+    return reports.asset_allocation(m.closing_snapshot, m.dim_assets, m.as_of_id)
 
 
 def return_attribution(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
-    return reports.return_attribution(m.daily_snapshot, m.as_of_id)
+    return reports.return_attribution(m.closing_snapshot, m.as_of_id)
 
 
 def holdings_as_of(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
-    return reports.holdings_as_of(m.daily_snapshot, m.dim_assets, m.position_grid, m.as_of_id)
+    return reports.holdings_as_of(m.closing_snapshot, m.dim_assets)
 
 
 def value_by_currency(spark, root, **kw) -> DataFrame:
@@ -170,7 +170,7 @@ def value_by_exchange(spark, root, **kw) -> DataFrame:
 
 def allocation_by_exchange(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
-    return reports.allocation_by_exchange(m.daily_snapshot, m.dim_assets, m.as_of_id)
+    return reports.allocation_by_exchange(m.closing_snapshot, m.dim_assets, m.as_of_id)
 
 
 def month_end_values(spark, root, **kw) -> DataFrame:

@@ -1,8 +1,8 @@
 """Portfolio reports over the daily snapshot.
 
 Snapshot values are positions at a day, already cumulative: they are summed
-across assets within a day, never across days. Reports "on as_of" read one
-calendar day and are pruned to it before any join.
+across assets within a day, never across days. Reports on one day take that
+day's rows alone (``valuation.closing_snapshot``) or prune a whole snapshot.
 """
 
 from __future__ import annotations
@@ -88,17 +88,15 @@ def return_attribution(snapshot: DataFrame, date_id: int) -> DataFrame:
     return day.unionByName(total)
 
 
-def holdings_as_of(snapshot: DataFrame, assets: DataFrame, prices: DataFrame, date_id: int) -> DataFrame:
-    """Open positions (|quantity| >= residue) on one day with attributes,
-    price and values."""
-    day = _on_day(snapshot, date_id).filter(F.abs("cumulative_amount") >= F.lit(RESIDUE))
-    price = _on_day(prices, date_id).select("ticker_id", F.col("asset_price").alias("price")).dropDuplicates(["ticker_id"])
+def holdings_as_of(closing: DataFrame, assets: DataFrame) -> DataFrame:
+    """Open positions (|quantity| >= residue) of a closing snapshot with
+    attributes, price and values."""
     return (
-        day.join(assets.dropDuplicates(["ticker_id"]), "ticker_id")
-        .join(price, "ticker_id", "left")
+        closing.filter(F.abs("cumulative_amount") >= F.lit(RESIDUE))
+        .join(assets.dropDuplicates(["ticker_id"]), "ticker_id")
         .select(
             "ticker_id", "ticker", "asset_name", "exchange_code", "currency_code",
-            F.col("cumulative_amount").alias("quantity"), "price",
+            F.col("cumulative_amount").alias("quantity"), F.col("asset_price").alias("price"),
             "market_value", "market_value_base",
         )
     )
@@ -135,6 +133,24 @@ def allocation_by_exchange(snapshot: DataFrame, assets: DataFrame, date_id: int)
     return _share(per.select("exchange_code", "assets", "market_value_base"), "market_value_base")
 
 
+def time_weighted_returns(gains: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly and cumulative return, unaffected by money paid in or taken out:
+    the chained daily gains over the previous day's value (0 where that is
+    below a cent). ``gains`` comes from ``valuation.daily_gains``."""
+    factor = F.when(F.col("before") >= 0.01, 1 + F.col("gain") / F.col("before")).otherwise(1.0)
+    months = (
+        calendar.select("date_id", "date_year", "date_month").join(gains, "date_id", "left")
+        .groupBy("date_year", "date_month")
+        .agg(F.product(factor).alias("factor"),
+             F.coalesce(F.max_by("market_value_base", "date_id"), F.lit(0.0)).alias("market_value_base"))
+    )
+    # One row per calendar month is left, so a single task chains them.
+    upto = Window.orderBy("date_year", "date_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return months.select(
+        "date_year", "date_month", (F.col("factor") - 1).alias("monthly_return"),
+        (F.product("factor").over(upto) - 1).alias("cumulative_return"), "market_value_base")
+
+
 def month_end_values(values: DataFrame, calendar: DataFrame) -> DataFrame:
     """Value and cost on the last calendar day of each month (as_of for the
     last, partial month)."""

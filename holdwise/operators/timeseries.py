@@ -21,9 +21,8 @@ from pyspark.sql import types as T
 
 from holdwise.functions.columns import date_key
 
-# Rows of a side that may be broadcast without further thought: a day × key
-# grid for a few hundred keys over a century.
-BROADCAST_ROWS = 5_000_000
+# Largest side that is sent whole to every executor.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 GRID, OBSERVATION = 1, 0
 
@@ -125,16 +124,14 @@ def forward_fill(keys: DataFrame, key: str, observations: DataFrame, value: str,
     )
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS,
-                      bound: int | None = None) -> tuple[DataFrame, int | None]:
-    """Cache a derived side and mark it for broadcast only when its size is
-    proven small: by ``bound`` (a row limit that follows from an already
-    counted input) or else by counting it. Returns the frame and the proven
-    row bound (None when it was too large to broadcast; the join is then
-    left to the planner and AQE)."""
+def small_side(df: DataFrame, bound: int | None = None) -> tuple[DataFrame, int]:
+    """Cache a derived side, measure it and mark it for broadcast if it has at
+    most ``BROADCAST_BYTES``; a larger one is joined as the planner and AQE
+    see fit. Returns the frame and its size in bytes. ``bound`` is a size that
+    follows from a frame already measured and saves measuring."""
     df = df.cache()
     if bound is None:
-        bound = df.count()
-    if bound <= max_rows:
-        return F.broadcast(df), bound
-    return df, None
+        texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if f.dataType == T.StringType()]
+        row = sum(texts, F.lit(16 * len(df.columns)))
+        bound = df.agg(F.sum(row)).first()[0] or 0
+    return (F.broadcast(df) if bound <= BROADCAST_BYTES else df), bound

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from holdwise.functions.columns import asset_key, date_key, per_rate
 from holdwise.operators import timeseries as ts
 from holdwise.operators.star import day_prices
+from holdwise.schemas import SNAPSHOT_MEASURES
 
 FLOWS = ["daily_amount", "daily_cost", "daily_cost_base"]
 
@@ -36,24 +37,19 @@ def daily_trade_flows(tx: DataFrame, assets: DataFrame, rates: DataFrame, bounds
     skipped; a sum without terms is NULL.
 
     tx: staged trades; assets: snapshot assets (ticker_id, ticker,
-    currency_code); rates: filled rate grid (date_id, currency_code,
-    currency_rate), small enough to broadcast."""
-    trades = (
-        tx.filter(ts.in_calendar("date", bounds))
-        .join(assets.select("ticker"), "ticker", "left_semi")
-        .withColumn("date_id", date_key("date"))
-        .join(rates, ["date_id", "currency_code"], "left")
+    currency_code), each traded in one currency; rates: filled rate grid
+    (date_id, currency_code, currency_rate). Trades become asset-days before
+    they meet a rate, so no single trade is shuffled for one."""
+    days = tx.filter(ts.in_calendar("date", bounds)).groupBy("date", "ticker").agg(
+        F.sum("amount").alias("daily_amount"),
+        F.sum(F.col("trade_price") * F.col("amount")).alias("daily_cost"),
     )
-    cost = F.col("trade_price") * F.col("amount")
     return (
-        trades.groupBy("date", "ticker")
-        .agg(
-            F.sum("amount").alias("daily_amount"),
-            F.sum(cost).alias("daily_cost"),
-            F.sum(per_rate(cost, "currency_rate")).alias("daily_cost_base"),
-        )
-        .select(date_key("date").alias("date_id"), "date",
-                asset_key("ticker").alias("ticker_id"), *FLOWS)
+        days.join(assets.select("ticker", "currency_code"), "ticker")
+        .withColumn("date_id", date_key("date"))
+        .join(rates, ["date_id", "currency_code"], "left")
+        .select("date_id", "date", asset_key("ticker").alias("ticker_id"), "daily_amount", "daily_cost",
+                per_rate("daily_cost", "currency_rate").alias("daily_cost_base"))
     )
 
 
@@ -90,36 +86,67 @@ def position_grid(assets: DataFrame, prices: DataFrame, flows: DataFrame, bounds
         "date_id", "ticker_id", "currency_code", "asset_price", *FLOWS)
 
 
-def _marked(assets, prices, flows, rates, bounds) -> DataFrame:
-    rows = _position_rows(assets, prices, flows, bounds).join(
-        rates, ["date_id", "currency_code"], "left")
+def _marked(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Position rows with their rate and their value in local and base currency."""
     q, p, r = F.col("cumulative_amount"), F.col("asset_price"), F.col("currency_rate")
     zero = F.lit(0.0)
-    return rows.select(
-        "date_id", "ticker_id", "cumulative_amount",
-        F.coalesce(q * p, zero).alias("market_value"),
-        F.coalesce(per_rate(q * p, r), zero).alias("market_value_base"),
-        "cumulative_cost", "cumulative_cost_base",
+    return (
+        rows.join(rates, ["date_id", "currency_code"], "left")
+        .withColumn("market_value", F.coalesce(q * p, zero))
+        .withColumn("market_value_base", F.coalesce(per_rate(q * p, r), zero))
     )
 
 
 def rolling_positions(assets, prices, flows, rates, bounds) -> DataFrame:
     """Running quantity and costs, marked to market in local and base currency."""
-    return _marked(assets, prices, flows, rates, bounds)
+    return _marked(_position_rows(assets, prices, flows, bounds), rates).select(
+        "date_id", "ticker_id", *SNAPSHOT_MEASURES[:-1])
+
+
+def _with_cost_rate_value(marked: DataFrame, *more: str) -> DataFrame:
+    mv, cb, c = F.col("market_value"), F.col("cumulative_cost_base"), F.col("cumulative_cost")
+    return marked.withColumn(
+        "market_value_on_cost_currency", F.coalesce(mv * F.try_divide(cb, c), F.lit(0.0))
+    ).select("date_id", "ticker_id", *[(F.col(c) + F.lit(0.0)).alias(c) for c in SNAPSHOT_MEASURES], *more)
 
 
 def daily_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
     """Rolling positions plus the market value at the blended acquisition rate."""
-    m = _marked(assets, prices, flows, rates, bounds)
-    mv, cb, c = F.col("market_value"), F.col("cumulative_cost_base"), F.col("cumulative_cost")
-    return m.select(
-        *m.columns,
-        F.coalesce(mv * F.try_divide(cb, c), F.lit(0.0)).alias("market_value_on_cost_currency"),
-    ).select(
-        "date_id", "ticker_id",
-        *[(F.col(c) + F.lit(0.0)).alias(c) for c in [
-            "cumulative_amount", "market_value", "market_value_base",
-            "cumulative_cost", "cumulative_cost_base", "market_value_on_cost_currency"]],
+    return _with_cost_rate_value(_marked(_position_rows(assets, prices, flows, bounds), rates))
+
+
+def closing_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
+    """The last calendar day of ``daily_snapshot``, with ``asset_price``.
+
+    Flows are summed and the latest price is picked per asset, so the cost
+    follows the number of observations and no asset is laid out over days."""
+    last = date_key(F.lit(bounds[1] if bounds else None).cast("date"))
+    latest = prices.filter(F.col("price").isNotNull() & ts.in_calendar("date", bounds)).groupBy("ticker").agg(
+        F.max(F.struct("date", "price"))["price"].alias("asset_price"))
+    totals = flows.groupBy("ticker_id").agg(*[F.sum(c).alias(c) for c in FLOWS])
+    rows = (
+        assets.filter(F.lit(bounds is not None))
+        .join(latest, "ticker", "left").join(totals, "ticker_id", "left")
+        .select(last.alias("date_id"), "ticker_id", "currency_code", "asset_price",
+                *[F.coalesce(c, F.lit(0.0)).alias(c.replace("daily", "cumulative")) for c in FLOWS])
+    )
+    return _with_cost_rate_value(_marked(rows, rates), "asset_price")
+
+
+def daily_gains(assets, prices, flows, rates, bounds) -> DataFrame:
+    """Per calendar day over all assets: ``market_value_base``, its value on
+    the previous day, and the ``gain``: the change in value less the money
+    paid in, of assets that had a price and a rate on the previous day."""
+    by_day = Window.partitionBy("ticker_id").orderBy("date_id")
+    value, cost = F.col("market_value_base"), F.col("cumulative_cost_base")
+    known = F.lag(F.col("asset_price").isNotNull() & F.col("currency_rate").isNotNull()).over(by_day)
+    before = F.lag(value).over(by_day)
+    return (
+        _marked(_position_rows(assets, prices, flows, bounds), rates)
+        .select("date_id", "market_value_base", before.alias("before"),
+                F.when(known, value - before - (cost - F.lag(cost).over(by_day))).alias("gain"))
+        .groupBy("date_id")
+        .agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("market_value_base", "before", "gain")])
     )
 
 

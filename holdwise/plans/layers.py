@@ -3,7 +3,7 @@ built lazily from the four raw tables.
 
 Each attribute is a lazy DataFrame built on first use, so a job pays only
 for the layers it reads. Small shared sides (asset dimension, rate grid) are
-cached once and broadcast only after their row count proves them small.
+cached once and broadcast only after their measured size proves them small.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class Layers:
         self.raw = raw
         self._given = params
         self._cached: list[DataFrame] = []
-        self._rows: dict[int, int | None] = {}
+        self._sizes: dict[int, int] = {}
 
     @cached_property
     def params(self) -> Params:
@@ -88,14 +88,11 @@ class Layers:
 
     # dimensions
     def _keep(self, df: DataFrame, bound: int | None = None) -> DataFrame:
-        df, rows = ts.bounded_broadcast(df, bound=bound)
-        self._rows[id(df)] = rows
+        df, size = ts.small_side(df, bound)
+        self._sizes[id(df)] = size
         self._cached.append(df)
         return df
 
-    def _rows_of(self, df: DataFrame) -> int | None:
-        return self._rows.get(id(df))
-
     @cached_property
     def dim_assets(self) -> DataFrame:
         return self._keep(star.dim_assets(self.traded_pairs, self.clean_metadata))
@@ -103,8 +100,8 @@ class Layers:
     @cached_property
     def snapshot_assets(self) -> DataFrame:
         """Assets valued daily: tickers with exactly one dimension row."""
-        # A subset of the asset dimension, so its count bounds this one.
-        return self._keep(star.single_row_assets(self.dim_assets), self._rows_of(self.dim_assets))
+        # A subset of the asset dimension, so its size bounds this one.
+        return self._keep(star.single_row_assets(self.dim_assets), self._sizes.get(id(self.dim_assets)))
 
     # facts
     @cached_property
@@ -121,10 +118,8 @@ class Layers:
         currencies; with ``base_parity`` the base currency is 1.0."""
         base = self.params.base if self.params.base_parity else None
         grid = star.filled_rates(self.dim_assets, self.clean_fx_rates, self.bounds, base)
-        # At most one row per asset currency per calendar day.
-        assets = self._rows_of(self.dim_assets)
-        bound = None if assets is None else assets * ts.day_count(self.bounds)
-        return self._keep(grid.select("date_id", "currency_code", "currency_rate"), bound)
+        # One row per currency per calendar day, however many assets there are.
+        return self._keep(grid.select("date_id", "currency_code", "currency_rate"))
 
     @cached_property
     def fact_fx_rates(self) -> DataFrame:
@@ -157,6 +152,12 @@ class Layers:
         return valuation.daily_snapshot(
             self.snapshot_assets, self.clean_prices, self.trade_flows, self.rate_grid, self.bounds)
 
+    @cached_property
+    def closing_snapshot(self) -> DataFrame:
+        """The snapshot's rows of as_of with each asset's price, without its other days."""
+        return valuation.closing_snapshot(
+            self.snapshot_assets, self.clean_prices, self.trade_flows, self.rate_grid, self.bounds)
+
     @property
     def as_of_id(self) -> int:
         d = self.params.as_of

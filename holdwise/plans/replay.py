@@ -77,7 +77,7 @@ class Replay:
             .groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("since", "currency_code"))).alias("p"))
         )
         # Valued from the first load until a second currency appears.
-        self.assets, _ = ts.bounded_broadcast(pairs.join(meta_rows.filter(F.col("k") == 1), "ticker").select(
+        self.assets, _ = ts.small_side(pairs.join(meta_rows.filter(F.col("k") == 1), "ticker").select(
             "ticker",
             F.col("p")[0]["since"].alias("first"),
             F.get(F.col("p"), 1)["since"].alias("until"),
@@ -125,7 +125,7 @@ class Replay:
         in_stretch = (F.col("at") >= lo) & (F.col("at") < hi)
         trades = self.trade_events().filter(in_stretch)
         prices = self.price_events().filter(in_stretch)
-        runs_by_day, _ = ts.bounded_broadcast(runs.withColumn("day", utc_day("loaded_at")), bound=self.run_count)
+        runs_by_day, _ = ts.small_side(runs.withColumn("day", utc_day("loaded_at")))
         markers = self.assets.select(
             "ticker", "currency_code", "first", "until", F.lit(RUN).alias("kind"),
             F.greatest(F.col("first"), lo).alias("from_ts"),

@@ -44,3 +44,12 @@ def test_snapshot_scans_are_pruned(spark, data_dir):
     ledger_scans = [line for line in plan.splitlines() if "trade_ledger" in line and "ReadSchema" in line]
     assert ledger_scans and all("loaded_at" not in line for line in ledger_scans)
     assert "Window" in plan
+
+
+@pytest.mark.parametrize("name", ["top_bottom_performers", "asset_allocation", "return_attribution",
+                                  "holdings_as_of", "allocation_by_exchange"])
+def test_one_day_reports_lay_no_asset_out_over_days(spark, data_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001", as_of="2026-06-30"))
+    # The only grid left is that of the cached rates, one row per currency and day.
+    assert "asset_price" not in "".join(x for x in plan.splitlines() if "Generate" in x or "Window" in x)
+    assert not [x for x in plan.splitlines() if "Generate" in x and "ticker_id" in x]
