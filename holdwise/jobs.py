@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_FLOOR, Params
-from holdwise.operators import diagnostics, quality, reports, valuation, worklists
+from holdwise.operators import backfill, diagnostics, gains, quality, reports, valuation, worklists
 from holdwise.plans.layers import Layers
-from holdwise.plans import checks
+from holdwise.plans import checks, quarantine
 from holdwise.session import fresh_dir
 from holdwise.sources import payloads, store
 from holdwise.sources.tables import RawTables, ledger_scan as _scan_ledger, read_table
@@ -203,7 +203,29 @@ def position_value_quantiles(spark, root, **kw) -> DataFrame:
     return reports.position_value_quantiles(m.daily_snapshot, m.dim_date)
 
 
+def realized_gains(spark, root, as_of=None) -> DataFrame:
+    m = layers(spark, root, as_of=as_of)
+    return gains.realized_gains(m.clean_transactions, m.clean_fx_rates, m.params.as_of, m.params.base)
+
+
+def time_weighted_returns(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    return quarantine.time_weighted_returns(RawTables.read(spark, root), Params(as_of=as_of, floor=floor))
+
+
+def quarantined_valuation(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    """Position per ticker without the bad raw rows; those and the snapshot
+    are written to ``out`` (default: a new folder in the shared work folder)."""
+    return quarantine.quarantined_valuation(
+        spark, RawTables.read(spark, root), out or fresh_dir(spark, "valuation"), Params(as_of=as_of, floor=floor))
+
+
 # diagnostics
+def history_backfill_plan(spark, root, **kw) -> DataFrame:
+    m = layers(spark, root, **kw)
+    return backfill.history_backfill_plan(m.clean_transactions, m.dim_assets, m.clean_prices, m.clean_fx_rates,
+                                          m.params.floor, m.params.as_of, m.params.base)
+
+
 def orphan_trades(spark, root) -> DataFrame:
     m = layers(spark, root)
     return diagnostics.orphan_trades(m.clean_transactions, m.clean_metadata)
