@@ -53,15 +53,16 @@ def daily_trade_flows(tx: DataFrame, assets: DataFrame, rates: DataFrame, bounds
     )
 
 
-def _position_rows(assets: DataFrame, prices: DataFrame, flows: DataFrame, bounds) -> DataFrame:
-    """Grid rows with same-day flows, filled price and running totals, from
-    one shuffle on ticker_id and one window sort."""
+def _position_rows(assets: DataFrame, prices: DataFrame, flows: DataFrame, bounds,
+                   sums: list[str] = FLOWS) -> DataFrame:
+    """Grid rows with same-day flows, filled price and running totals of the
+    ``sums`` columns, from one shuffle on ticker_id and one window sort."""
     price_obs = (
         day_prices(prices, bounds)
         .join(assets.select("ticker"), "ticker", "left_semi")
         .select(asset_key("ticker").alias("ticker_id"), "date", F.col("day_price"))
     )
-    flow_obs = flows.select("ticker_id", "date", *FLOWS)
+    flow_obs = flows.select("ticker_id", "date", *sums)
     obs = price_obs.unionByName(flow_obs, allowMissingColumns=True)
     rows = ts.dense_frame(assets.select("ticker_id", "currency_code"), "ticker_id", obs, bounds,
                           carry=["currency_code"])
@@ -72,10 +73,8 @@ def _position_rows(assets: DataFrame, prices: DataFrame, flows: DataFrame, bound
     return rows.select(
         "kind", "date_id", "ticker_id", "currency_code",
         F.last("day_price", ignorenulls=True).over(upto).alias("asset_price"),
-        *[F.coalesce(F.sum(c).over(same_day), zero).alias(c) for c in FLOWS],
-        F.coalesce(F.sum("daily_amount").over(upto), zero).alias("cumulative_amount"),
-        F.coalesce(F.sum("daily_cost").over(upto), zero).alias("cumulative_cost"),
-        F.coalesce(F.sum("daily_cost_base").over(upto), zero).alias("cumulative_cost_base"),
+        *[F.coalesce(F.sum(c).over(same_day), zero).alias(c) for c in sums],
+        *[F.coalesce(F.sum(c).over(upto), zero).alias(c.replace("daily", "cumulative")) for c in sums],
     ).filter(F.col("kind") == ts.GRID).drop("kind")
 
 
@@ -86,33 +85,40 @@ def position_grid(assets: DataFrame, prices: DataFrame, flows: DataFrame, bounds
         "date_id", "ticker_id", "currency_code", "asset_price", *FLOWS)
 
 
-def _marked(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    """Position rows with their rate and their value in local and base currency."""
-    q, p, r = F.col("cumulative_amount"), F.col("asset_price"), F.col("currency_rate")
-    zero = F.lit(0.0)
-    return (
-        rows.join(rates, ["date_id", "currency_code"], "left")
-        .withColumn("market_value", F.coalesce(q * p, zero))
-        .withColumn("market_value_base", F.coalesce(per_rate(q * p, r), zero))
-    )
+def _measures(prefix: str = "") -> list:
+    """The snapshot's measures from running totals, filled price and rate."""
+    q, c, cb = (F.col(f"{prefix}cumulative_{total}") for total in ("amount", "cost", "cost_base"))
+    value = q * F.col("asset_price")
+    columns = {
+        "cumulative_amount": q, "market_value": value, "market_value_base": per_rate(value, "currency_rate"),
+        "cumulative_cost": c, "cumulative_cost_base": cb, "market_value_on_cost_currency": value * F.try_divide(cb, c),
+    }
+    # Adding 0 turns -0 into 0.
+    return [(F.coalesce(columns[name], F.lit(0.0)) + F.lit(0.0)).alias(prefix + name) for name in SNAPSHOT_MEASURES]
 
 
-def rolling_positions(assets, prices, flows, rates, bounds) -> DataFrame:
-    """Running quantity and costs, marked to market in local and base currency."""
-    return _marked(_position_rows(assets, prices, flows, bounds), rates).select(
-        "date_id", "ticker_id", *SNAPSHOT_MEASURES[:-1])
+def _valued(rows: DataFrame, rates: DataFrame, *more) -> DataFrame:
+    """Position rows marked to market, with further columns kept."""
+    return rows.join(rates, ["date_id", "currency_code"], "left").select("date_id", "ticker_id", *_measures(), *more)
 
 
-def _with_cost_rate_value(marked: DataFrame, *more: str) -> DataFrame:
-    mv, cb, c = F.col("market_value"), F.col("cumulative_cost_base"), F.col("cumulative_cost")
-    return marked.withColumn(
-        "market_value_on_cost_currency", F.coalesce(mv * F.try_divide(cb, c), F.lit(0.0))
-    ).select("date_id", "ticker_id", *[(F.col(c) + F.lit(0.0)).alias(c) for c in SNAPSHOT_MEASURES], *more)
+def rolling_positions(assets, prices, flows, rates, bounds) -> DataFrame:
+    """Running quantity and costs, marked to market in local and base currency."""
+    return daily_snapshot(assets, prices, flows, rates, bounds).drop("market_value_on_cost_currency")
 
 
 def daily_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
     """Rolling positions plus the market value at the blended acquisition rate."""
-    return _with_cost_rate_value(_marked(_position_rows(assets, prices, flows, bounds), rates))
+    return _valued(_position_rows(assets, prices, flows, bounds), rates)
+
+
+def snapshot_with_earlier(assets, prices, flows, earlier, rates, bounds) -> DataFrame:
+    """The snapshot, and in columns named ``before_...`` what it would be with
+    only the ``earlier`` flows, from one grid and one window pass."""
+    before = [f"before_{c}" for c in FLOWS]
+    both = flows.unionByName(
+        earlier.select("ticker_id", "date", *[F.col(c).alias(b) for c, b in zip(FLOWS, before)]), allowMissingColumns=True)
+    return _valued(_position_rows(assets, prices, both, bounds, FLOWS + before), rates, *_measures("before_"))
 
 
 def closing_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
@@ -130,7 +136,7 @@ def closing_snapshot(assets, prices, flows, rates, bounds) -> DataFrame:
         .select(last.alias("date_id"), "ticker_id", "currency_code", "asset_price",
                 *[F.coalesce(c, F.lit(0.0)).alias(c.replace("daily", "cumulative")) for c in FLOWS])
     )
-    return _with_cost_rate_value(_marked(rows, rates), "asset_price")
+    return _valued(rows, rates, "asset_price")
 
 
 def daily_gains(assets, prices, flows, rates, bounds) -> DataFrame:
@@ -142,7 +148,7 @@ def daily_gains(assets, prices, flows, rates, bounds) -> DataFrame:
     known = F.lag(F.col("asset_price").isNotNull() & F.col("currency_rate").isNotNull()).over(by_day)
     before = F.lag(value).over(by_day)
     return (
-        _marked(_position_rows(assets, prices, flows, bounds), rates)
+        _valued(_position_rows(assets, prices, flows, bounds), rates, "asset_price", "currency_rate")
         .select("date_id", "market_value_base", before.alias("before"),
                 F.when(known, value - before - (cost - F.lag(cost).over(by_day))).alias("gain"))
         .groupBy("date_id")

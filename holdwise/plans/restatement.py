@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from holdwise.config import Params
 from holdwise.functions.columns import asset_key, date_key
+from holdwise.operators import valuation
 from holdwise.plans.layers import Layers
 from holdwise.schemas import SNAPSHOT_MEASURES
 from holdwise.sources import store
@@ -34,6 +35,16 @@ def _differs(a: str, b: str) -> F.Column:
     return F.coalesce(F.abs(x - y) > F.lit(1e-9) * scale, ~(x.isNull() & y.isNull()))
 
 
+def _changed(rows: DataFrame, known: F.Column) -> DataFrame:
+    """Rows that are new or whose measures differ from those named ``before_...``."""
+    changed = ~known
+    for c in SNAPSHOT_MEASURES:
+        changed = changed | _differs(c, f"before_{c}")
+    shown = ["cumulative_amount", "market_value_base", "cumulative_cost_base"]
+    return rows.filter(changed).select(*KEY, *[
+        x for c in shown for x in (F.when(known, F.col(f"before_{c}")).alias(f"before_{c}"), F.col(c).alias(f"after_{c}"))])
+
+
 def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
     """After-rows that are new or whose measures differ from before.
 
@@ -41,21 +52,11 @@ def compare_snapshots(before: DataFrame, after: DataFrame) -> DataFrame:
     ticker_id, so they are unioned and grouped on the key instead of
     joined: the grouping reuses that partitioning rather than shuffling
     both sides again on (date_id, ticker_id)."""
-    b = before.select(*KEY, *[F.col(c).alias(f"b_{c}") for c in SNAPSHOT_MEASURES], F.lit(True).alias("_b"))
+    b = before.select(*KEY, *[F.col(c).alias(f"before_{c}") for c in SNAPSHOT_MEASURES], F.lit(True).alias("_b"))
     a = after.select(*KEY, *SNAPSHOT_MEASURES, F.lit(True).alias("_a"))
-    both = a.unionByName(b, allowMissingColumns=True).groupBy(*KEY).agg(
-        *[F.max(c).alias(c) for c in SNAPSHOT_MEASURES],
-        *[F.max(f"b_{c}").alias(f"b_{c}") for c in SNAPSHOT_MEASURES],
-        F.max("_a").alias("_a"), F.max("_b").alias("_b"),
-    )
-    j = both.filter(F.col("_a"))
-    changed = F.col("_b").isNull()
-    for c in SNAPSHOT_MEASURES:
-        changed = changed | _differs(c, f"b_{c}")
-    shown = ["cumulative_amount", "market_value_base", "cumulative_cost_base"]
-    return j.filter(changed).select(
-        *KEY, *[x for c in shown for x in (F.col(f"b_{c}").alias(f"before_{c}"), F.col(c).alias(f"after_{c}"))]
-    )
+    both = a.unionByName(b, allowMissingColumns=True)
+    both = both.groupBy(*KEY).agg(*[F.max(c).alias(c) for c in both.columns if c not in KEY])
+    return _changed(both.filter("_a"), F.col("_b").isNotNull())
 
 
 def snapshot_restatement(raw: RawTables, params: Params, cutoff) -> DataFrame:
@@ -64,21 +65,25 @@ def snapshot_restatement(raw: RawTables, params: Params, cutoff) -> DataFrame:
 
     Only assets whose tickers appear in the newer rows can change: an
     asset's dimension rows, flows and prices come from its own ticker, and
-    each currency's rates fill independently. Both snapshots are therefore
-    built for those assets only, unless the calendar itself moved, in which
-    case every asset is compared."""
+    each currency's rates fill independently. Those assets are valued once,
+    on one grid that carries both sets of flows. If the calendar itself moved,
+    two whole snapshots are compared instead."""
     params = Layers(raw, params).params
     before = Layers(raw.ledger_loaded_before(cutoff), params)
     after = Layers(raw, params)
-    if before.bounds == after.bounds:
-        touched = (
-            raw.ledger_loaded_since(cutoff).ledger
-            .select(asset_key(F.upper("ticker")).alias("ticker_id"))
-            .filter(F.col("ticker_id").isNotNull()).distinct()
-        )
-        for m in (before, after):
-            m.snapshot_assets = m.snapshot_assets.join(touched, "ticker_id", "left_semi")
-    return compare_snapshots(before.daily_snapshot, after.daily_snapshot)
+    if before.bounds != after.bounds:
+        return compare_snapshots(before.daily_snapshot, after.daily_snapshot)
+    touched = (
+        raw.ledger_loaded_since(cutoff).ledger
+        .select(asset_key(F.upper("ticker")).alias("ticker_id"))
+        .filter(F.col("ticker_id").isNotNull()).distinct()
+    )
+    after.snapshot_assets = after.snapshot_assets.join(touched, "ticker_id", "left_semi")
+    earlier = valuation.daily_trade_flows(before.clean_transactions, after.snapshot_assets, after.rate_grid, after.bounds)
+    rows = valuation.snapshot_with_earlier(
+        after.snapshot_assets, after.clean_prices, after.trade_flows, earlier, after.rate_grid, after.bounds)
+    known = before.snapshot_assets.select("ticker_id", F.lit(True).alias("_b"))
+    return _changed(rows.join(known, "ticker_id", "left"), F.col("_b").isNotNull())
 
 
 def store_snapshot(spark: SparkSession, raw: RawTables, params: Params, table: str) -> str:

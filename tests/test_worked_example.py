@@ -164,3 +164,28 @@ def test_cash_flows_split_buys_and_sales(spark):
     assert (aaa.bought_cost_base, aaa.sold_proceeds_base) == pytest.approx((800, 240))
     ccc = rows[asset_key_of(spark, "CCC")]
     assert (ccc.bought_cost, ccc.sold_proceeds, ccc.bought_cost_base, ccc.sold_proceeds_base) == (50, 60, 0, 120)
+
+
+def test_quality_report_counts_planted_faults(spark):
+    """One fault of each kind, made up for the test, on top of the clean rows."""
+    at = example.LOADED
+    ledger = example.LEDGER + [
+        ("2026-05-04", "CCC", -1.0, "GBP", -3.0, at),  # negative price, and net short
+        ("2026-05-09", "BBB", 50.0, "EUR", 1.0, at),   # after as_of, so not in the calendar
+        ("2026-05-04", "BBB", None, "EUR", 1.0, at),
+    ]
+    prices = example.PRICES + [("2026-05-05", "AAA", -2.0), ("2026-05-05", None, 1.0)]
+    catalog = example.CATALOG + [("bbb", "Beta SE", "XETRA"), ("CCC", "Gamma", "LSE")]
+    raw = example.raw_tables(spark, ledger=ledger, prices=prices, fx=example.FX + [("2026-05-05", "USD", -1.0)], catalog=catalog)
+    report = checks.quality_report(Layers(raw, Params(as_of=example.AS_OF))).collect()
+    faults = {(r.table_name, r.check_name, r.column_name): r.failures for r in report if r.failures and r.check_name != "not_null"}
+    assert faults == {
+        ("asset_catalog", "unique", "tickers"): 2, ("asset_catalog", "unique", "asset_name"): 2,
+        ("clean_metadata", "unique", "ticker"): 2, ("dim_assets", "unique", "ticker_id"): 2,
+        ("clean_prices", "non_negative", "price"): 1, ("clean_fx_rates", "non_negative", "rate"): 1,
+        ("clean_transactions", "non_negative", "trade_price"): 1, ("clean_transactions", "net_position", None): 1,
+        ("fact_transactions", "not_future", "date_id"): 1, ("fact_transactions", "relationships", "date_id"): 1,
+    }
+    nulls = {(r.table_name, r.column_name): r.failures for r in report if r.failures and r.check_name == "not_null"}
+    assert nulls[("trade_ledger", "trade_price")] == nulls[("clean_transactions", "trade_price")] == 1
+    assert nulls[("price_quotes", "tickers")] == nulls[("clean_prices", "ticker")] == 1
