@@ -52,45 +52,22 @@ def check_unique(targets: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union([repeated_values(df, t, c) for t, df, c in targets])
 
 
-def orphan_keys(child: DataFrame, table: str, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Non-null child keys without a parent row, with the number of child
-    rows carrying each. The child is reduced to distinct keys first."""
-    keys = (
-        child.filter(F.col(column).isNotNull())
-        .groupBy(column).agg(F.count(F.lit(1)).alias("failures"))
-    )
-    parents = parent.select(F.col(field).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    return keys.join(parents, column, "left_anti").select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-        F.col(column).cast("string").alias("value"), F.col("failures").cast("long"),
-    )
-
-
-def key_counts(child: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value, n): rows per non-null value of each column, from
-    one pass over ``child`` (each row is unpivoted into its keys and the
-    counts are partially aggregated before the shuffle)."""
-    keys = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
-    ]))
-    return (
-        child.select(keys.alias("k")).select("k.column_name", "k.value")
-        .filter(F.col("value").isNotNull())
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
 def orphans(table: str, child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Orphan keys of several columns of one child table, from one pass over
-    the child. ``parents`` maps a child column to (parent frame, field)."""
-    counts = key_counts(child, list(parents))
-    known = _union([
-        p.select(F.lit(c).alias("column_name"), F.col(f).cast("string").alias("value"))
-        .filter(F.col("value").isNotNull()).distinct()
-        for c, (p, f) in parents.items()
-    ])
-    return counts.join(known, ["column_name", "value"], "left_anti").select(
-        F.lit(table).alias("table_name"), "column_name", "value", F.col("n").cast("long").alias("failures"))
+    """Orphan keys of several columns of one child table, with the number of
+    its rows that carry each, from one pass over the child. ``parents`` maps a
+    child column to (parent frame, field). Only orphan rows are unpivoted and
+    counted, so a clean child has nothing to shuffle for the count."""
+    rows = child.select(*parents)
+    for c, (parent, field) in parents.items():
+        known = parent.select(F.col(field).alias(c)).filter(F.col(c).isNotNull()).distinct()
+        rows = rows.join(known.withColumn(f"{c}_known", F.lit(True)), c, "left")
+    missing = F.array_compact(F.array(*[
+        F.when(F.col(c).isNotNull() & F.col(f"{c}_known").isNull(),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
+        for c in parents
+    ]))
+    return rows.select(F.explode(missing).alias("k")).groupBy("k.column_name", "k.value").agg(
+        F.count(F.lit(1)).alias("failures")).select(F.lit(table).alias("table_name"), "column_name", "value", "failures")
 
 
 def check_relationship(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
