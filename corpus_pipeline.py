@@ -6,6 +6,8 @@ Parquet before the next one reads it, so a failed run loses one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,42 @@ from holdwise.llm.substrings import remove_repeats
 from holdwise.session import fresh_dir
 
 
-def keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add row_key, which no two rows share and which sorts them by doc_id.
+
+    Distinct doc_ids serve as they are. Otherwise rows are numbered in the order
+    of doc_id and text. The numbers are written down, as they could change
+    if they were computed again.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    # The last key spreads equal rows over the tasks of the sort.
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text", F.monotonically_increasing_id())
+    path = fresh_dir(docs.sparkSession, "rows")
+    ordered.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def by_key(rows: DataFrame) -> DataFrame:
+    """The rows as operators take them, with the key in place of doc_id."""
+    return rows.withColumn("doc_id", F.col("row_key"))
+
+
+def keep(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that `choose` returns, each judged by itself even if it shares its doc_id."""
+    rows = with_keys(docs)
+    chosen = choose(by_key(rows)).select(F.col("doc_id").alias("row_key"))
+    return rows.join(chosen, "row_key", "left_semi").select(docs.columns)
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return keep(docs, judge_quality(docs).where("kept"))
+    return keep(docs, lambda rows: judge_quality(rows).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every class of near duplicates."""
-    return keep(docs, join_similar(docs).where("doc_id = class_id"))
+    """Keep one row of every class of near duplicates, that with the smallest id."""
+    return keep(docs, lambda rows: join_similar(rows).where("doc_id = class_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,16 +62,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents of which nothing is left are dropped.
     """
-    cut = remove_repeats(docs).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
+    rows = with_keys(docs)
+    cut = remove_repeats(by_key(rows)).where("n_removed > 0").select(F.col("doc_id").alias("row_key"), F.col("text").alias("rest"))
     text = F.coalesce("rest", "text")
-    return docs.join(cut, "doc_id", "left").where("rest IS NULL OR rest != ''").select(
+    return rows.join(cut, "row_key", "left").where("rest IS NULL OR rest != ''").select(
         *[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no passage of a benchmark item."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return keep(docs, find_benchmark_passages(docs, benchmark).where("n_hit = 0"))
+    return keep(docs, lambda rows: find_benchmark_passages(rows, benchmark).where("n_hit = 0"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
