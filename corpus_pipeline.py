@@ -20,13 +20,13 @@ from holdwise.session import fresh_dir
 
 
 def with_keys(docs: DataFrame) -> DataFrame:
-    """Add row_key, which no two rows share and which sorts them by doc_id.
+    """Add row_key, which no two rows share and which sorts them by doc_id, rows without one last.
 
-    Distinct doc_ids serve as they are. Otherwise rows are numbered in the order
-    of doc_id and text. The numbers are written down, as they could change
+    Distinct doc_ids serve as they are. If some repeat or are null, rows are
+    numbered in the order of doc_id and text. The numbers are written down, as they could change
     if they were computed again.
     """
-    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
         return docs.withColumn("row_key", F.col("doc_id"))
     # The last key spreads equal rows over the tasks of the sort.
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text", F.monotonically_increasing_id())

@@ -5,7 +5,7 @@ All texts are made up for the tests.
 
 import pytest
 
-from corpus_pipeline import cut_repeated_passages, drop_near_duplicates
+from corpus_pipeline import cut_repeated_passages, drop_benchmark_leaks, drop_near_duplicates, reject_poor_quality
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -28,3 +28,11 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     rows = [(1, words("a"), "en"), (2, words("b"), "en"), (2, f"{words('a')} {words('c')}", "en")]
     result = cut_repeated_passages(spark, spark.createDataFrame(rows, SCHEMA), "")
     assert texts_by_id(result) == [(1, words("a")), (2, words("b")), (2, words("c"))]
+
+
+def test_rows_without_an_id_are_judged_by_their_texts(spark, scratch):
+    spark.createDataFrame([(1, words("q"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, words("a"), "en"), (None, "short", "en"), (None, words("q"), "en"), (3, words("b"), "en")], SCHEMA)
+    for stage in (reject_poor_quality, drop_near_duplicates, cut_repeated_passages, drop_benchmark_leaks):
+        docs = stage(spark, docs, scratch)
+    assert texts_by_id(docs) == [(3, words("b")), (None, words("a"))]
