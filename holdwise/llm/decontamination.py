@@ -1,13 +1,14 @@
 """Find passages of benchmark items in documents.
 
-All windows of the benchmark's normalised questions and answers go into one
-Aho-Corasick automaton, which reads each document's normalised text once. Hits
-are mapped back to word numbers and to character offsets in the original text.
+All windows of the benchmark's normalised questions and answers go into an
+Aho-Corasick automaton, which reads each document's normalised text once. A large
+benchmark is split over several automata, which read the text one after another.
+Hits are mapped back to word numbers and to character offsets in the original text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame
 WINDOW = 10
 # The automaton takes about a hundred times this much memory in every Python worker.
 MAX_PATTERN_BYTES = 8 << 20
+# Text that a task holds while several automata read it in turn.
+HELD_BYTES = 128 << 20
 
 # ASCII letters in lower case, digits and all bytes of other characters stay; the rest separates words.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -45,15 +48,68 @@ def item_windows(items: list[tuple[object, str | None]], window: int = WINDOW) -
     return {pattern: (size, tuple(ids)) for pattern, (size, ids) in found.items()}
 
 
-@lru_cache(maxsize=2)
-def automaton(patterns: tuple[tuple[str, int, tuple[str, ...]], ...]) -> ahocorasick.Automaton:
+def item_parts(items: Iterable[tuple[object, str | None]], window: int, max_pattern_bytes: int) -> list[tuple[tuple[object, str], ...]]:
+    """Split items into parts whose windows take at most `max_pattern_bytes`, or are a single one.
+
+    A long item is cut into pieces that overlap, so that each of its windows lies whole in one.
+    """
+    parts, part, taken = [], [], 0
+    for item_id, text in items:
+        words = normal_words(text)
+        first, last = 0, max(1, len(words) - window + 1) if words else 0
+        while first < last:
+            end = first
+            while end < last:
+                size = sum(map(len, words[end : end + window])) + window + 1
+                if taken and taken + size > max_pattern_bytes:
+                    break
+                taken, end = taken + size, end + 1
+            if end > first:
+                part.append((item_id, b" ".join(words[first : end + window - 1]).decode()))
+            if end < last:
+                parts.append(tuple(part))
+                part, taken = [], 0
+            first = end
+    return [*parts, tuple(part)] if part else parts
+
+
+@lru_cache(maxsize=1)
+def automaton(items: tuple[tuple[object, str], ...], window: int) -> ahocorasick.Automaton:
     built = ahocorasick.Automaton()
-    for pattern, size, ids in patterns:
+    for pattern, (size, ids) in item_windows(items, window).items():
         built.add_word(pattern, (len(pattern), size, ids))
     built.make_automaton()
     return built
 
 
+def held_batches(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """Runs of batches of at least so many bytes; the last may have fewer."""
+    held, taken = [], 0
+    for batch in batches:
+        held.append(batch)
+        taken += batch.nbytes
+        if taken >= least_bytes:
+            yield held
+            held, taken = [], 0
+    if held:
+        yield held
+
+
+def mark_hits(words: list[bytes], built: ahocorasick.Automaton, wanted: np.ndarray | None, ids: set[str]) -> np.ndarray | None:
+    """Add the hits of one automaton to the marked words and item ids of a text."""
+    hits = list(built.iter(as_pattern(words))) if words else []
+    if not hits:
+        return wanted
+    # A pattern starts at the space before its first word.
+    firsts = np.cumsum([0, *(len(word) + 1 for word in words)])
+    wanted = np.zeros(len(words), bool) if wanted is None else wanted
+    for end, (length, size, found) in hits:
+        first = int(np.searchsorted(firsts, end - length + 1))
+        wanted[first : first + size] = True
+        ids.update(found)
+    return wanted
+
+
 def original_offsets(text: str, wanted: np.ndarray) -> list[dict[str, int]]:
     """Character offsets in the original text of runs of hit words."""
     data = np.frombuffer(text.encode(), np.uint8)
@@ -79,43 +135,37 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     (ids of items found, as sorted strings) and spans (start and end characters
     of the passages in the original text). Null and empty texts have no words
     and no hits; repeated rows give repeated results; an empty benchmark gives
-    no hits. Benchmarks whose windows exceed `max_pattern_bytes` are refused,
-    since each worker holds the automaton: scan with parts of the items then.
+    no hits. Each worker holds one automaton at a time, over windows of at most
+    `max_pattern_bytes`; a benchmark with more takes one more pass over the text
+    for each further part.
     """
-    items, taken = [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        taken += window * len((row["text"] or "").encode())
-        if taken > max_pattern_bytes:
-            raise ValueError(f"the benchmark's windows exceed {max_pattern_bytes} bytes; scan with parts of its items")
-        items.append((row["item_id"], row["text"]))
-    patterns = tuple((pattern, size, ids) for pattern, (size, ids) in sorted(item_windows(items, window).items()))
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    items = ((row["item_id"], row["text"]) for row in benchmark.select("item_id", "text").toLocalIterator())
+    shared = docs.sparkSession.sparkContext.broadcast(item_parts(items, window, max_pattern_bytes))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        built = automaton(shared.value) if shared.value else None
+        parts = shared.value
         schema = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
                             ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-        for batch in batches:
-            n_words, n_hit, found, spans = [], [], [], []
-            for text in batch["text"]:
-                text = text.as_py()
-                words = normal_words(text)
-                hits = list(built.iter(as_pattern(words))) if built and words else []
-                n_words.append(len(words))
-                if not hits:
-                    n_hit.append(0)
-                    found.append([])
-                    spans.append([])
-                    continue
-                # A pattern starts at the space before its first word.
-                firsts = np.cumsum([0, *(len(word) + 1 for word in words)])
-                wanted = np.zeros(len(words), bool)
-                for end, (length, size, _) in hits:
-                    first = int(np.searchsorted(firsts, end - length + 1))
-                    wanted[first : first + size] = True
-                n_hit.append(int(wanted.sum()))
-                found.append(sorted({i for _, (_, _, ids) in hits for i in ids}))
-                spans.append(original_offsets(text, wanted))
-            yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *(pa.array(c, f.type) for c, f in zip((n_words, n_hit, found, spans), list(schema)[1:]))], schema=schema)
+        for held in held_batches(batches, HELD_BYTES if len(parts) > 1 else 0):
+            rows = sum(map(len, held))
+            n_words, wanted, found = [0] * rows, [None] * rows, [set() for _ in range(rows)]
+            for part in parts or [()]:
+                if len(parts) > 1:
+                    # Frees the automaton before the next one is built.
+                    automaton.cache_clear()
+                built = automaton(part, window) if part else None
+                for i, text in enumerate(text for batch in held for text in batch["text"]):
+                    words = normal_words(text.as_py())
+                    n_words[i] = len(words)
+                    if built:
+                        wanted[i] = mark_hits(words, built, wanted[i], found[i])
+                built = None
+            first = 0
+            for batch in held:
+                own = slice(first, first + len(batch))
+                first += len(batch)
+                columns = (n_words[own], [0 if w is None else int(w.sum()) for w in wanted[own]], [sorted(ids) for ids in found[own]],
+                           [[] if w is None else original_offsets(text.as_py(), w) for text, w in zip(batch["text"], wanted[own])])
+                yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *(pa.array(c, f.type) for c, f in zip(columns, list(schema)[1:]))], schema=schema)
 
     return docs.select("doc_id", "text").mapInArrow(scan, HITS)

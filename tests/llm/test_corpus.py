@@ -137,8 +137,9 @@ def test_leaks_and_offsets(spark):
     assert texts[4][span["start"] : span["end"]] == "Short one"
     span = found[1]["spans"][0]
     assert texts[1][span["start"] : span["end"]].startswith("Q0, Q1") and texts[1][span["start"] : span["end"]].endswith("Q13")
-    with pytest.raises(ValueError):
-        find_benchmark_passages(docs, benchmark, max_pattern_bytes=100)
+    # So small that even the windows of one item are split over several automata.
+    parts = find_benchmark_passages(docs, benchmark, max_pattern_bytes=100)
+    assert {r["doc_id"]: r for r in parts.collect()} == found
 
 
 def test_quality_counts_equal_brute_force(docs, rows):
