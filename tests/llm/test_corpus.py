@@ -180,7 +180,20 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert len(result) == 1000 and set(shards) == set(range(16))
     assert all(sorted(slots) == list(range(len(slots))) for slots in shards.values())
     assert {len(slots) for slots in shards.values()} == {62, 63}
-    assert len(hot) < 16
+    assert len(hot) == 6
+    pairs = {}
+    for row in result:
+        if row["doc_id"] % 3 == 1:
+            pairs.setdefault(row["doc_id"] // 6, set()).add(row["shard"])
+    assert all(len(found) == 1 for found in pairs.values())
+
+
+def test_pairs_stay_together_without_spare_rows(spark):
+    shards = {}
+    for row in balanced_shards(spark.createDataFrame([(i, f"pair {i // 2}") for i in range(1000)], "doc_id long, text string")).collect():
+        shards.setdefault(row["doc_id"] // 2, set()).add(row["shard"])
+    # Shards of odd size cannot hold whole pairs only.
+    assert sum(len(found) > 1 for found in shards.values()) < 16
 
 
 def test_chat_round_trip(spark):
