@@ -7,13 +7,17 @@ notice's distinct words, in any order. Words are ordered by how many documents
 of the corpus hold them, rarest first. A line that matches must share one of a
 notice's first words in this order, so only lines with such a word are joined;
 length and position then bound the overlap that is still possible before the
-sets themselves are compared.
+sets themselves are compared. As notices are often wrapped, runs of consecutive
+words about as long as a notice are compared with it too, across line breaks.
+Only runs around one of the notice's first words can match.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +57,11 @@ def notice_words(notice: str) -> set[str]:
     return set(re.split(SEPARATORS, notice.lower())) - {""}
 
 
+def run_length(notice: str, containment: float) -> int:
+    """Words in a run compared with a notice; leaves room for words between, such as comment marks."""
+    return int(len(re.sub(SEPARATORS, " ", notice).split()) / containment + 1e-9)
+
+
 def strings(values: list[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")
 
@@ -78,46 +87,67 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
 
     Returns per row doc_id, n_words, places (struct of label and word number for
     every phrase found), notices (labels found by the join, sorted) and score
-    (the largest share of a notice found in one line; 1 where a phrase stands).
+    (the largest share of a notice found in one line or run; 1 where a phrase stands).
     Null and empty texts have no words and no labels. Rows that share a doc_id
     share the labels of the join; an empty table gives no rows.
     """
-    sets = [(label, notice_words(text)) for label, text in notices]
-    vocabulary = sorted(set().union(*(words for _, words in sets)))
+    sets = [(label, notice_words(text), run_length(text, containment)) for label, text in notices]
+    vocabulary = sorted(set().union(*(words for _, words, _ in sets)))
     held = docs.select(F.explode(F.array_intersect(strings(vocabulary), words_of(F.col("text")))).alias("word"))
     # One row per word of the notices, whatever the size of the corpus.
     frequency = {row["word"]: row["count"] for row in held.groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda word: (frequency.get(word, 0), word))
 
     index = []
-    for label, words in sets:
+    for label, words, run in sets:
         ranked = [word for word in order if word in words]
         needed = math.ceil(containment * len(ranked) - 1e-9)
-        index += [(label, ranked, needed, place, word) for place, word in enumerate(ranked[: len(ranked) - needed + 1])]
+        index += [(label, ranked, needed, run, place, word) for place, word in enumerate(ranked[: len(ranked) - needed + 1])]
     prefixes = docs.sparkSession.range(1).select(F.inline(F.array(*[
-        F.struct(F.lit(label).alias("label"), strings(ranked).alias("ranked"), F.lit(needed).alias("needed"), F.lit(place).alias("place"), F.lit(word).alias("word"))
-        for label, ranked, needed, place, word in index])))
+        F.struct(F.lit(label).alias("label"), strings(ranked).alias("ranked"), F.lit(needed).alias("needed"), F.lit(run).alias("run"), F.lit(place).alias("place"), F.lit(word).alias("word"))
+        for label, ranked, needed, run, place, word in index])))
     first_words = strings(sorted({row[-1] for row in index}))
 
     read = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("words", words_of(F.col("text")))
     places = F.concat(*[phrase_places(F.col("words"), phrase, label) for phrase, label in PHRASES.items()])
     lines = F.filter(F.transform(F.split("text", "\n"), lambda line: F.array_intersect(strings(order), words_of(line))),
                      lambda line: F.arrays_overlap(line, first_words))
+    # Words around each first word, as far as a run that holds it can reach, if they hold enough of a notice.
+    longest = max(run for *_, run in sets)
+    firsts = F.array_compact(F.transform("words", lambda word, i: F.when(F.array_contains(first_words, word), i)))
+    # Most documents lack the words of every notice, wherever they stand.
+    enough = lambda words: reduce(or_, [F.size(F.array_intersect(strings(ranked), words)) >= needed
+                                        for ranked, needed in {(tuple(ranked), needed) for _, ranked, needed, *_ in index}])
+    around = F.transform(firsts, lambda i: F.struct(
+        F.get("words", i).alias("word"), F.least(i, F.lit(longest - 1)).alias("at"),
+        F.slice("words", F.greatest(i - longest + 2, F.lit(1)), F.least(i, F.lit(longest - 1)) + longest).alias("near")))
+    runs = F.when(enough(F.col("words")), F.filter(around, lambda place: enough(place["near"])))
     scanned = read.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"),
-        F.when(F.arrays_overlap("words", first_words), lines).alias("lines")).checkpoint()
+        F.when(F.arrays_overlap("words", first_words), lines).alias("lines"),
+        F.when(F.arrays_overlap("words", first_words), runs).alias("runs")).checkpoint()
 
     shared = F.array_intersect("ranked", "line")
-    found = (
+    in_lines = (
         scanned.where(F.size("lines") > 0).select("doc_id", F.explode("lines").alias("line"))
         .select("doc_id", "line", F.posexplode("line").alias("at", "word"))
         .join(F.broadcast(prefixes), "word")
         .where(F.size("line") >= F.col("needed"))
         .where(F.least(F.size("ranked") - F.col("place"), F.size("line") - F.col("at")) >= F.col("needed"))
         .where((F.get(shared, F.lit(0)) == F.col("word")) & (F.size(shared) >= F.col("needed")))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("label")).alias("notices"), F.max(F.size(shared) / F.size("ranked")).alias("share"))
+        .select("doc_id", "label", (F.size(shared) / F.size("ranked")).alias("share"))
+    )
+    starts = F.sequence(F.greatest(F.col("at") - F.col("run") + 1, F.lit(0)), F.col("at"))
+    overlaps = F.transform(starts, lambda start: F.size(F.array_intersect("ranked", F.slice("near", start + 1, F.col("run")))))
+    in_runs = (
+        scanned.where(F.size("runs") > 0).select("doc_id", F.inline("runs"))
+        .join(F.broadcast(prefixes), "word")
+        .where(F.size(F.array_intersect("ranked", "near")) >= F.col("needed"))
+        .withColumn("overlap", F.array_max(overlaps)).where(F.col("overlap") >= F.col("needed"))
+        .select("doc_id", "label", (F.col("overlap") / F.size("ranked")).alias("share"))
     )
-    return scanned.drop("lines").join(found.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    found = in_lines.unionByName(in_runs).groupBy("doc_id").agg(F.sort_array(F.collect_set("label")).alias("notices"), F.max("share").alias("share"))
+    return scanned.drop("lines", "runs").join(found.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
         "doc_id", "n_words", "places",
         F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

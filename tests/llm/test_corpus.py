@@ -168,6 +168,21 @@ def test_license_join_equals_brute_force(spark):
         assert [p["word"] for p in row["places"] if p["label"] == "mit"] == [i for i in range(len(words(text))) if words(text)[i : i + 2] == ["mit", "license"]]
 
 
+def test_notices_are_found_across_line_breaks(spark):
+    filler = " ".join(f"w{i}" for i in range(60))
+    texts, expected = [], []
+    for label, notice in NOTICES:
+        parts = notice.split()
+        half = len(parts) // 2
+        texts.append(f"{filler}\n# {' '.join(parts[:half])}\n# {' '.join(parts[half:])}\n{filler}")
+        expected.append(label)
+    # The same words far apart are no notice.
+    texts.append(f"\n{filler}\n".join(NOTICES[5][1].split(", ")))
+    found = {r["doc_id"]: r for r in find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(label in found[i]["notices"] and found[i]["score"] == 1 for i, label in enumerate(expected))
+    assert found[len(expected)]["notices"] == []
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     # One text makes up a third of all rows and fits in no single shard.
     rows = [(i, "hot" if i % 3 == 0 else f"pair {i // 6}" if i % 3 == 1 else None if i == 5 else f"single {i}") for i in range(1000)]
