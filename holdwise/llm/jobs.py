@@ -16,9 +16,12 @@ from holdwise.llm.near_duplicates import join_similar
 from holdwise.llm.packing import default_vocabulary, pack_documents
 from holdwise.llm.quality_classifier import score_quality, train_quality
 from holdwise.llm.quality_rules import judge_quality
+from holdwise.llm.ranked_search import rank_documents
+from holdwise.llm.resampling import resample
 from holdwise.llm.sharding import balanced_shards
 from holdwise.llm.substrings import remove_repeats
 from holdwise.llm.toxicity import grade_toxicity, train_toxicity
+from holdwise.llm.vector_duplicates import link_vectors
 from holdwise.session import work_dir
 
 
@@ -98,3 +101,19 @@ def toxicity_grades(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Class of near duplicates and number of links of every document."""
     return join_similar(documents(spark, root))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that share most words with each benchmark item."""
+    return rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def vector_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Links and components of embeddings that nearly agree."""
+    work_dir(spark)
+    return link_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark's texts."""
+    return resample(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id", "n_features", "weight", "score", "rank")
