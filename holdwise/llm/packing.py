@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -23,6 +24,9 @@ from pyspark.sql import DataFrame
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# White space in the sense of that pattern; longer runs are taken out of a text before it is split.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
+
 PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -39,6 +43,10 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
 
     The vocabulary is run by tiktoken, which gives the same ids several times
     faster. Names of special tokens inside a text are ordinary text.
+
+    The split pattern takes a run of white space as one piece, but leaves its last
+    character to a word that follows. Its matcher runs out of memory on a very long run, so
+    such a run is cut out at the same places and encoded as a piece by itself.
     """
     import tiktoken
 
@@ -47,7 +55,18 @@ def load_encoder(path: str) -> Callable[[str], list[int]]:
     special = {token["content"] for token in model.get("added_tokens", ())}
     letters = byte_alphabet()
     ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    split, whole = (tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+                    for pattern in (SPLIT_PATTERN, r"(?s).+"))
+
+    def encode(text: str) -> list[int]:
+        ids, done = [], 0
+        for run in LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            ids += split(text[done : run.start()]) + whole(text[run.start() : end])
+            done = end
+        return ids + split(text[done:]) if done else split(text)
+
+    return encode
 
 
 class SumOfSquares:

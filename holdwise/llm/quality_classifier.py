@@ -60,7 +60,10 @@ def features(texts: pa.Array) -> Iterator[Sparse]:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Learn weights in one task from at most `sample_rows` labelled documents."""
+    """Learn weights in one task from at most `sample_rows` labelled documents.
+
+    Without any, all weights are 0 and every document scores 0.5.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -71,7 +74,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         yield pa.record_batch([pa.array([fit(rows, labels).tobytes()], pa.binary())], names=["weights"])
 
     found = training_sample(docs, labels, "quality", sample_rows).mapInArrow(learn, "weights binary").collect()
-    return np.frombuffer(found[0]["weights"], np.float32)
+    return np.frombuffer(found[0]["weights"], np.float32) if found else fit([], [])
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:

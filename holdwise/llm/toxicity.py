@@ -101,7 +101,10 @@ def fit(rows: list[np.ndarray], grade: np.ndarray, rate: float = 1.0) -> Ordinal
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
-    """Learn the model in one task from at most `sample_rows` labelled documents."""
+    """Learn the model in one task from at most `sample_rows` labelled documents.
+
+    Without any, the thresholds are out of reach and every document is harmless.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
@@ -113,6 +116,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
         yield pa.record_batch([pa.array([x.tobytes()], pa.binary()) for x in model], names=["weights", "thresholds"])
 
     found = training_sample(docs, labels, "toxic", sample_rows).mapInArrow(learn, "weights binary, thresholds binary").collect()
+    if not found:
+        return OrdinalModel(np.zeros(1 << BITS, np.float32), np.full(GRADES, np.inf))
     return OrdinalModel(np.frombuffer(found[0]["weights"], np.float32), np.frombuffer(found[0]["thresholds"]))
 
 

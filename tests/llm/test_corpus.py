@@ -17,7 +17,7 @@ from holdwise.llm.chat import format_conversations
 from holdwise.llm.decontamination import find_benchmark_passages
 from holdwise.llm.licenses import NOTICES, find_licenses, notice_words
 from holdwise.llm.near_duplicates import join_similar, least_matches
-from holdwise.llm.packing import default_vocabulary, pack_documents
+from holdwise.llm.packing import default_vocabulary, load_encoder, pack_documents
 from holdwise.llm.quality_classifier import score_quality, train_quality
 from holdwise.llm.quality_rules import judge_quality
 from holdwise.llm.sharding import balanced_shards
@@ -244,3 +244,24 @@ def test_classifiers_on_held_out_rows(spark):
     lambda d: find_benchmark_passages(d, d.select(F.col("doc_id").alias("item_id"), "text"))])
 def test_empty_table(empty, operator):
     assert operator(empty).collect() == []
+
+
+@pytest.mark.parametrize("text", [
+    " " * 2_000_000 + "a", "b" + "\n" * 2_000_000 + "a", "a" + " \t　" * 500, " " * 1000 + "\nq", "\x1c" * 1500 + "a", "a<|endoftext|> b" + " " * 1001 + "'s"], ids=["spaces", "lines", "mixed", "line after spaces", "control characters", "special name"])
+def test_long_white_space_and_special_names_have_the_usual_ids(text):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(default_vocabulary())
+    tokenizer.encode_special_tokens = True
+    assert load_encoder(default_vocabulary())(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_classifiers_without_labels(spark, docs, empty, rows):
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    some = spark.createDataFrame([(0, None, None)], none.schema)
+    for source, labels in ((docs, none), (docs, some), (empty, some)):
+        assert {row["score"] for row in score_quality(docs, train_quality(source, labels)).collect()} == {0.5}
+        found = grade_toxicity(docs, train_toxicity(source, labels)).collect()
+        assert len(found) == len(rows) and not any(row["toxic"] or row["grade"] for row in found)
+    assert score_quality(empty, train_quality(empty, none)).isEmpty()
+    assert grade_toxicity(empty, train_toxicity(empty, none)).isEmpty()
