@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdwise.config import DEFAULT_FLOOR, Params
-from holdwise.operators import backfill, diagnostics, gains, quality, reports, valuation, worklists
-from holdwise.plans.layers import Layers
+from holdwise.operators import (
+    backfill, clean, diagnostics, gains, matching, money_weighted, price_signals, quality, reports, valuation, worklists,
+)
+from holdwise.plans.layers import Layers, resolve
 from holdwise.plans import checks, quarantine
 from holdwise.session import fresh_dir
 from holdwise.sources import payloads, store
 from holdwise.sources.tables import RawTables, ledger_scan as _scan_ledger, read_table
+from holdwise.streaming.jobs import bad_line
 
 
 def layers(spark: SparkSession, root: str, as_of=None, floor=DEFAULT_FLOOR,
@@ -212,6 +215,24 @@ def time_weighted_returns(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataF
     return quarantine.time_weighted_returns(RawTables.read(spark, root), Params(as_of=as_of, floor=floor))
 
 
+def _without_bad_rows(spark, root, as_of, floor) -> Layers:
+    """Layers over the raw rows that are not set aside, with the base currency at parity."""
+    raw = RawTables.read(spark, root)
+    params = resolve(raw, Params(as_of=as_of, floor=floor, base_parity=True))
+    return Layers(quarantine.set_aside(raw, params)[0], params)
+
+
+def money_weighted_returns(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    m = _without_bad_rows(spark, root, as_of, floor)
+    return money_weighted.money_weighted_returns(m.closing_snapshot, m.trade_flows, m.params.as_of)
+
+
+def assets_moving_together(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    m = _without_bad_rows(spark, root, as_of, floor)
+    return price_signals.assets_moving_together(
+        price_signals.weekly_returns(m.snapshot_assets, m.clean_prices, m.rate_grid, m.bounds))
+
+
 def quarantined_valuation(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
     """Position per ticker without the bad raw rows; those and the snapshot
     are written to ``out`` (default: a new folder in the shared work folder)."""
@@ -231,6 +252,24 @@ def orphan_trades(spark, root) -> DataFrame:
     return diagnostics.orphan_trades(m.clean_transactions, m.clean_metadata)
 
 
+def orphan_ticker_matches(spark, root) -> DataFrame:
+    m = layers(spark, root)
+    return matching.orphan_ticker_matches(diagnostics.orphan_trades(m.clean_transactions, m.clean_metadata), m.clean_metadata)
+
+
+def _good_trades(spark, root) -> DataFrame:
+    """Cleaned ledger lines without those that validation sets aside."""
+    return clean.clean_transactions(read_table(spark, root, "trade_ledger").filter(~bad_line()))
+
+
+def cancelled_lines(spark, root) -> DataFrame:
+    return matching.cancelled_lines(_good_trades(spark, root))
+
+
+def price_outliers(spark, root) -> DataFrame:
+    return price_signals.price_outliers(read_table(spark, root, "price_quotes"))
+
+
 def currency_conflicts(spark, root, **kw) -> DataFrame:
     return diagnostics.currency_conflicts(layers(spark, root).dim_assets)
 
