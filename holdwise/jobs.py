@@ -8,13 +8,14 @@ day before the latest ledger load and ``floor`` to 2000-01-01.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdwise.config import DEFAULT_FLOOR, Params
 from holdwise.operators import (
     backfill, clean, diagnostics, gains, matching, money_weighted, price_signals, quality, reports, valuation, worklists,
 )
 from holdwise.plans.layers import Layers, resolve
-from holdwise.plans import checks, quarantine
+from holdwise.plans import activity, checks, quarantine
 from holdwise.session import fresh_dir
 from holdwise.sources import payloads, store
 from holdwise.sources.tables import RawTables, ledger_scan as _scan_ledger, read_table
@@ -346,6 +347,15 @@ def quality_report(spark, root, **kw) -> DataFrame:
     return checks.quality_report(layers(spark, root, **kw))
 
 
+def activity_by_period(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    """Activity over 1, 3 and 12 months. Monthly summaries are stored in
+    ``out`` (default: a new folder in the shared work folder), and the answer is read from them."""
+    m = layers(spark, root, as_of=as_of, floor=floor)
+    trades = _good_trades(spark, root).filter(F.col("date").between(F.lit(m.params.floor), F.lit(m.params.as_of)))
+    stored = store.replace_table(spark, activity.monthly_summaries(trades, m.clean_fx_rates, m.params.base), out or fresh_dir(spark, "activity"))
+    return activity.activity_by_period(spark.read.schema(activity.SUMMARIES).parquet(stored), m.params.as_of)
+
+
 # rebuilds and replays
 def snapshot_restatement(spark, root, cutoff=None, **kw) -> DataFrame:
     """Rows restated by ledger rows loaded since ``cutoff`` (default: the

@@ -4,6 +4,12 @@ empty or all-integer batch cannot change a table's types."""
 from pyspark.sql import types as T
 
 S, D, TS = T.StringType(), T.DoubleType(), T.TimestampType()
+LONG, DATE, FLAG, BYTES = T.LongType(), T.DateType(), T.BooleanType(), T.BinaryType()
+
+
+def table(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
 
 TRADE_LEDGER = T.StructType([
     T.StructField("trade_date", S),

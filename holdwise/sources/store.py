@@ -94,12 +94,16 @@ def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
 
 
+def published(spark: SparkSession, table: str) -> str | None:
+    """What the latest marker of ``table`` says, if there is one."""
+    markers = [m for m in list_names(spark, f"{table}/{MARKERS}") if not m.startswith(".")]
+    return read_text(spark, f"{table}/{MARKERS}/{markers[-1]}").strip() if markers else None
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the latest published version of ``table``, if any."""
-    markers = [m for m in list_names(spark, f"{table}/{MARKERS}") if not m.startswith(".")]
-    if not markers:
-        return None
-    return f"{table}/{read_text(spark, f'{table}/{MARKERS}/{markers[-1]}').strip()}"
+    version = published(spark, table)
+    return version and f"{table}/{version}"
 
 
 def next_marker(spark: SparkSession, table: str) -> str:
