@@ -1,9 +1,9 @@
 """Table writes on a shared file system.
 
-Raw feeds are append-only Parquet folders with one ``load=<label>`` folder
-per load, whether a stream or a batch job wrote it. A load appears under its
-label in one step, and a label that is already there is not loaded again, so
-any load can be retried. Tables that are replaced as a
+Raw feeds are append-only tables with one folder of Parquet files per load,
+whether a stream or a batch job wrote it. Spark commits the files, and adding an
+empty file makes the load part of the table. Nothing is renamed, so this holds on
+object stores too, and any load can be retried. Tables that are replaced as a
 whole (the asset catalog, the published marts) are written to a new version
 folder first; a version becomes visible only when a small marker naming it
 is added to the table's ``_published`` folder. Markers are never rewritten,
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 MARKERS = "_published"
+FINISHED, ROWS = "_finished", "rows-"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -68,30 +69,36 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def loads(spark: SparkSession, table: str) -> dict[str, str]:
+    """The folder of each finished load of ``table``, by label.
+
+    If two attempts at one load both finished, they hold the same rows, and one
+    of them counts, the same for every reader."""
+    names = sorted(list_names(spark, f"{table}/{FINISHED}"), reverse=True)
+    return {label: f"{table}/{ROWS}{attempt}" for label, attempt in (name.rsplit("@", 1) for name in names)}
+
+
 def append_load(df: DataFrame, table: str, label: str | None = None) -> str:
     """Append rows to ``table`` as one load and return the load's folder.
 
-    The rows are written aside and then renamed to ``load=<label>``, so
-    readers see all of them or none. A label already in the table means that
-    an earlier attempt succeeded: its rows stay and nothing is written.
-    Without a label the load gets a new one."""
+    Spark writes and commits the rows in a folder of their own. They become part of
+    the table when an empty file named after label and folder is added, so readers
+    see all of them or none. A load whose label has finished before adds nothing,
+    and attempts that overlap leave its rows once. Without a label the load gets a new one."""
     spark = df.sparkSession
-    folder = f"{table}/load={label or uuid.uuid4().hex}"
-    if exists(spark, folder):
-        return folder
-    aside = f"{table}/_incoming/{uuid.uuid4().hex}"
-    df.write.parquet(aside)
-    fs, source = _fs(spark, aside)
-    if not fs.rename(source, _fs(spark, folder)[1]):
-        raise OSError(f"cannot publish {folder}")
-    return folder
+    label = label or uuid.uuid4().hex
+    if label not in loads(spark, table):
+        attempt = uuid.uuid4().hex
+        df.write.parquet(f"{table}/{ROWS}{attempt}")
+        fs, finished = _fs(spark, f"{table}/{FINISHED}/{label}@{attempt}")
+        fs.create(finished, False).close()
+    return loads(spark, table)[label]
 
 
 def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
     """All rows of a table made of loads (none if nothing was loaded yet)."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(table)
+    folders = loads(spark, table).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def published(spark: SparkSession, table: str) -> str | None:

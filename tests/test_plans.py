@@ -183,3 +183,27 @@ def test_sheets_keep_their_cells_and_are_archived_after_the_next_batch(spark, sc
         [twice, twice, ('a "b", c\nd', "Ö", None, None, -1.0), ("x", "y", 0.1, "EUR", 3.0)], key=str)
     archived = {f for _, _, files in os.walk(f"{scratch}/archive") for f in files if f.endswith(".csv")}
     assert "1.csv" in archived and "3.csv" not in archived
+
+
+def test_overlapping_attempts_at_a_load_leave_each_row_once(spark, scratch, monkeypatch):
+    """Both attempts look for the load before either has finished."""
+    rows = spark.range(5)
+    with monkeypatch.context() as patch:
+        known = store.loads
+        patch.setattr(store, "loads", lambda spark, table: known(spark, table) if len(store.list_names(spark, table)) > 3 else Unfinished(known(spark, table)))
+        store.append_load(rows, f"{scratch}/table", "night")
+        store.append_load(rows, f"{scratch}/table", "night")
+    store.append_load(rows, f"{scratch}/table", "night")
+    store.append_load(spark.range(5, 7), f"{scratch}/table", "next")
+    assert len([n for n in store.list_names(spark, f"{scratch}/table") if n.startswith(store.ROWS)]) == 3
+    assert sorted(r["id"] for r in store.read_loads(spark, f"{scratch}/table", rows.schema).collect()) == list(range(7))
+    # Rows of an attempt that stopped before it finished are not part of the table.
+    rows.write.parquet(f"{scratch}/table/{store.ROWS}stopped")
+    assert store.read_loads(spark, f"{scratch}/table", rows.schema).count() == 7
+
+
+class Unfinished(dict):
+    """Loads as an attempt sees them that began before any had finished."""
+
+    def __contains__(self, label):
+        return False
