@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdwise.config import RESIDUE
@@ -52,31 +52,41 @@ def check_unique(targets: list[tuple[str, DataFrame, str]]) -> DataFrame:
     return _union([repeated_values(df, t, c) for t, df, c in targets])
 
 
-def orphans(table: str, child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Orphan keys of several columns of one child table, with the number of
-    its rows that carry each, from one pass over the child. ``parents`` maps a
-    child column to (parent frame, field). Only orphan rows are unpivoted and
-    counted, so a clean child has nothing to shuffle for the count."""
-    rows = child.select(*parents)
+def with_known_keys(child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """The child's rows with a column ``<key>_known`` for each key that a parent
+    has, NULL where it has not. ``parents`` maps a child column to (parent frame, field)."""
     for c, (parent, field) in parents.items():
         known = parent.select(F.col(field).alias(c)).filter(F.col(c).isNotNull()).distinct()
-        rows = rows.join(known.withColumn(f"{c}_known", F.lit(True)), c, "left")
+        child = child.join(known.withColumn(f"{c}_known", F.lit(True)), c, "left")
+    return child
+
+
+def is_orphan(column: str) -> Column:
+    return F.col(column).isNotNull() & F.col(f"{column}_known").isNull()
+
+
+def orphans(table: str, child: DataFrame, parents: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Orphan keys of several columns of one child table, with the number of
+    its rows that carry each, from one pass over the child. Only orphan rows are
+    unpivoted and counted, so a clean child has nothing to shuffle for the count."""
     missing = F.array_compact(F.array(*[
-        F.when(F.col(c).isNotNull() & F.col(f"{c}_known").isNull(),
-               F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
-        for c in parents
-    ]))
+        F.when(is_orphan(c), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))) for c in parents]))
+    rows = with_known_keys(child.select(*parents), parents)
     return rows.select(F.explode(missing).alias("k")).groupBy("k.column_name", "k.value").agg(
         F.count(F.lit(1)).alias("failures")).select(F.lit(table).alias("table_name"), "column_name", "value", "failures")
 
 
+def by_child(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> dict[str, tuple[DataFrame, dict]]:
+    """(child table, child frame, column, parent, field) pairs as one child frame and all its parents per table."""
+    children: dict[str, tuple[DataFrame, dict]] = {}
+    for table, child, column, parent, field in pairs:
+        children.setdefault(table, (child, {}))[1][column] = (parent, field)
+    return children
+
+
 def check_relationship(pairs: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
-    """Orphan keys for (child table, child frame, column, parent, field)
-    pairs; columns of one child are checked in one pass."""
-    by_child: dict[str, tuple[DataFrame, dict]] = {}
-    for t, c, col, p, f in pairs:
-        by_child.setdefault(t, (c, {}))[1][col] = (p, f)
-    return _union([orphans(t, c, cols) for t, (c, cols) in by_child.items()])
+    """Orphan keys of all pairs; columns of one child are checked in one pass."""
+    return _union([orphans(table, child, parents) for table, (child, parents) in by_child(pairs).items()])
 
 
 def negative_values(df: DataFrame, table: str, date: str, code: str, value: str) -> DataFrame:

@@ -23,6 +23,11 @@ RAW_COLUMNS = {
     "fx_quotes": ["dates", "currency_code", "rate"],
     "asset_catalog": ["tickers", "asset_name", "exchange_code"],
 }
+FACT_COLUMNS = {
+    "fact_transactions": ["transaction_id", "date_id", "ticker_id", "trade_price", "amount"],
+    "fact_asset_prices": ["asset_price_id", "date_id", "ticker_id"],
+    "fact_fx_rates": ["currency_rate_id", "date_id", "currency_code"],
+}
 ASSET_COMBINATION = ["ticker", "asset_name", "exchange_code", "currency_code"]
 
 
@@ -94,10 +99,9 @@ def _single(layer, table, check, column, failures: DataFrame) -> DataFrame:
 def quality_report(m: Layers) -> DataFrame:
     """Failure counts of all checks of the raw, staging and mart layers.
 
-    Row rules (not-null, below zero, after as_of) cost one aggregate pass
-    per table; each fact's foreign keys are counted in one pass and
-    anti-joined with the parents' distinct keys; uniqueness is checked on
-    the natural keys of the small tables."""
+    Row rules (not-null, below zero, after as_of, keys without a parent) cost one
+    aggregate pass per table, so no dense fact is laid out twice. Uniqueness is
+    checked on the natural keys of the small tables."""
     raw = _raw_frames(m.raw)
     parts = [_rows("raw", quality.table_counts(raw[t], t, RAW_COLUMNS[t])) for t in RAW_COLUMNS]
     parts += [
@@ -107,16 +111,15 @@ def quality_report(m: Layers) -> DataFrame:
         _rows("staging", quality.table_counts(
             m.clean_transactions, "clean_transactions",
             ["date", "ticker", "trade_price", "currency_code", "amount"], "trade_price")),
-        _rows("mart", quality.table_counts(
-            m.fact_transactions, "fact_transactions",
-            ["transaction_id", "date_id", "ticker_id", "trade_price", "amount"],
-            extra={("not_future", "date_id"): F.col("date_id") > F.lit(m.as_of_id)})),
-        _rows("mart", quality.table_counts(m.fact_fx_rates, "fact_fx_rates", ["currency_rate_id", "date_id", "currency_code"])),
-        _rows("mart", quality.table_counts(m.fact_asset_prices, "fact_asset_prices", ["asset_price_id", "date_id", "ticker_id"])),
         _rows("mart", quality.table_counts(m.dim_assets, "dim_assets", ["ticker_id", "ticker", "asset_name", "exchange_code", "currency_code"])),
         _rows("mart", quality.table_counts(m.dim_date, "dim_date", ["date_id", "date", "date_year", "date_month", "date_month_name", "date_day", "date_weekday"])),
         _rows("mart", quality.table_counts(m.daily_snapshot, "daily_snapshot", ["date_id", "ticker_id", *schemas.SNAPSHOT_MEASURES])),
     ]
+    future = {("not_future", "date_id"): F.col("date_id") > F.lit(m.as_of_id)}
+    for table, (fact, parents) in quality.by_child(_relationship_pairs(m)).items():
+        keys = {("relationships", c): quality.is_orphan(c) for c in parents}
+        parts.append(_rows("mart", quality.table_counts(
+            quality.with_known_keys(fact, parents), table, FACT_COLUMNS[table], extra=keys | (future if table == "fact_transactions" else {}))))
     for layer, table, df, col in _unique_targets(m):
         rows = quality.repeated_values(df, table, col).agg(F.sum("occurrences").alias("failures"))
         parts.append(_single(layer, table, "unique", col, rows))
@@ -127,18 +130,6 @@ def quality_report(m: Layers) -> DataFrame:
     for table, col in (("fact_transactions", "transaction_id"), ("fact_fx_rates", "currency_rate_id"),
                        ("fact_asset_prices", "asset_price_id")):
         parts.append(_single("mart", table, "unique", col, zero))
-    # All relationship checks in one frame, referenced once; checks without
-    # orphans get a 0 row from the list of expected checks.
-    pairs = _relationship_pairs(m)
-    totals = quality.check_relationship(pairs).groupBy("table_name", "column_name").agg(
-        F.sum("failures").alias("failures"))
-    expected = m.raw.ledger.sparkSession.createDataFrame(
-        [(t, c) for t, _, c, _, _ in pairs], "table_name string, column_name string")
-    parts.append(
-        expected.join(F.broadcast(totals), ["table_name", "column_name"], "left").select(
-            F.lit("mart").alias("layer"), "table_name", F.lit("relationships").alias("check_name"),
-            "column_name", F.coalesce("failures", F.lit(0)).cast("long").alias("failures"))
-    )
     parts += [
         _single("staging", "clean_transactions", "net_position", None,
                 _count(quality.check_net_position(m.clean_transactions))),
