@@ -228,10 +228,18 @@ def money_weighted_returns(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> Data
     return money_weighted.money_weighted_returns(m.closing_snapshot, m.trade_flows, m.params.as_of)
 
 
+def _weekly_returns(m: Layers) -> DataFrame:
+    return price_signals.weekly_returns(m.snapshot_assets, m.clean_prices, m.rate_grid, m.bounds)
+
+
+def portfolio_risk(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    m = _without_bad_rows(spark, root, as_of, floor)
+    return price_signals.portfolio_risk(m.closing_snapshot, _weekly_returns(m))
+
+
 def assets_moving_together(spark, root, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
     m = _without_bad_rows(spark, root, as_of, floor)
-    return price_signals.assets_moving_together(
-        price_signals.weekly_returns(m.snapshot_assets, m.clean_prices, m.rate_grid, m.bounds))
+    return price_signals.assets_moving_together(_weekly_returns(m))
 
 
 def quarantined_valuation(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
@@ -267,6 +275,10 @@ def cancelled_lines(spark, root) -> DataFrame:
     return matching.cancelled_lines(_good_trades(spark, root))
 
 
+def mistyped_trades(spark, root) -> DataFrame:
+    return price_signals.mistyped_trades(read_table(spark, root, "trade_ledger"), read_table(spark, root, "price_quotes"))
+
+
 def price_outliers(spark, root) -> DataFrame:
     return price_signals.price_outliers(read_table(spark, root, "price_quotes"))
 
