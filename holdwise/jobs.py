@@ -15,7 +15,7 @@ from holdwise.operators import (
     backfill, clean, diagnostics, gains, matching, money_weighted, price_signals, quality, reports, valuation, worklists,
 )
 from holdwise.plans.layers import Layers, resolve
-from holdwise.plans import activity, checks, quarantine
+from holdwise.plans import activity, checks, quarantine, repair
 from holdwise.session import fresh_dir
 from holdwise.sources import payloads, store
 from holdwise.sources.tables import RawTables, ledger_scan as _scan_ledger, read_table
@@ -249,6 +249,13 @@ def quarantined_valuation(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR
         spark, RawTables.read(spark, root), out or fresh_dir(spark, "valuation"), Params(as_of=as_of, floor=floor))
 
 
+def repaired_valuation(spark, root, out=None, as_of=None, floor=DEFAULT_FLOOR) -> DataFrame:
+    """What repairs of raw rows change per asset; repairs and snapshot are
+    written to ``out`` (default: a new folder in the shared work folder)."""
+    return repair.repaired_valuation(
+        spark, RawTables.read(spark, root), out or fresh_dir(spark, "repaired"), Params(as_of=as_of, floor=floor))
+
+
 # diagnostics
 def history_backfill_plan(spark, root, **kw) -> DataFrame:
     m = layers(spark, root, **kw)
