@@ -21,7 +21,8 @@ READ_ONLY = [
     "fx_rate_staleness", "fx_coverage_gaps", "ticker_variants", "repeated_ledger_lines",
     "late_arrivals", "check_not_null", "check_unique", "check_relationship", "check_non_negative",
     "check_net_position", "check_unique_combination", "check_not_future", "quality_report",
-    "snapshot_restatement",
+    "snapshot_restatement", "realized_gains", "history_backfill_plan", "quarantined_valuation", "repaired_valuation",
+    "orphan_ticker_matches", "price_outliers", "mistyped_trades", "activity_by_period",
 ]
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 UNPARTITIONED_WINDOW = re.compile(r"\bWindow \[.*\], \[\], \[")
