@@ -1,13 +1,14 @@
 """Join documents whose sets of word n-grams have a high Jaccard similarity.
 
 1. Texts with equal n-gram sets form a class, and one document stands for it.
-2. MinHash bands give candidates. Instead of pairs, each band links its members
-   to the smallest of them, and linked documents form a candidate group, so
-   the links grow with the documents and not with the square of a group.
-3. Within a candidate group, all pairs are compared. MinHash values are compared
-   a few at a time, and a pair is dropped as soon as its posterior probability
-   of reaching the threshold is negligible. The n-gram sets of the remaining
-   pairs are compared exactly. Large groups are compared in blocks, each pair of
+2. Documents that share a MinHash band are candidates. Their MinHash values are
+   compared a few at a time, and a pair is dropped as soon as its posterior
+   probability of reaching the threshold is negligible. This takes a byte per
+   value and no texts, so documents that share only boilerplate are parted here.
+   Each band returns a spanning forest of the remaining pairs, and documents
+   connected by them form a candidate group.
+3. Within a candidate group, the n-gram sets of all pairs that pass the same rule
+   are compared exactly. Large groups are compared in blocks, each pair of
    blocks in its own task, which returns counts and a spanning forest of the
    links rather than pairs.
 """
@@ -33,6 +34,9 @@ STEP = 16
 # A pair is dropped below this probability of reaching the threshold.
 TOLERANCE = 1e-6
 BLOCK_ROWS = 500
+# Documents of one band that a task compares by their MinHash values, and rows of small bands in a task.
+BAND_ROWS = 4000
+TASK_ROWS = 20_000
 
 
 class Sets(NamedTuple):
@@ -75,6 +79,7 @@ def signatures(sets: Sets) -> np.ndarray:
     return found
 
 
+@lru_cache(maxsize=None)
 def least_matches(compared: int, similarity: float) -> int:
     """The fewest equal values with which a pair may still reach the similarity.
 
@@ -90,6 +95,45 @@ def least_matches(compared: int, similarity: float) -> int:
     return compared
 
 
+def promising(minhash: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: float) -> np.ndarray:
+    """Which pairs (left[i], right[i]) may still reach the similarity; `minhash` has a column per text."""
+    going, matches = np.arange(len(right)), np.zeros(len(right), int)
+    for first in range(0, len(minhash), STEP):
+        values = minhash[first : first + STEP]
+        matches += (values[:, left[going]] == values[:, right[going]]).sum(axis=0)
+        enough = matches >= least_matches(first + STEP, similarity)
+        going, matches = going[enough], matches[enough]
+        if not len(going):
+            break
+    return going
+
+
+def spanning_pairs(bands: np.ndarray, minhash: np.ndarray, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Promising pairs that connect all texts of a band that promising pairs connect.
+
+    `bands` is sorted. Texts that are connected already are not compared with each other.
+    """
+    starts = np.flatnonzero(np.diff(bands, prepend=bands[0] - 1))
+    heads = np.repeat(starts, np.diff(starts, append=len(bands)))
+    places = np.arange(len(bands))
+    near = np.zeros(len(bands), bool)
+    near[promising(minhash, heads, places, similarity)] = True
+    joined = np.flatnonzero(near & (places != heads))
+    yield heads[joined], joined
+    for start in np.unique(heads[~near]):
+        members = np.arange(start, np.searchsorted(heads, start, side="right"))
+        reached, left = members[near[members]][1:].tolist(), members[~near[members]]
+        while len(left):
+            if not reached:
+                reached, left = [left[0]], left[1:]
+            a = np.full(len(left), reached.pop())
+            found = promising(minhash, a, left, similarity)
+            if len(found):
+                yield a[found], left[found]
+                reached += left[found].tolist()
+                left = np.delete(left, found)
+
+
 def similar(left: np.ndarray, right: np.ndarray, sets: Sets, marks: np.ndarray, minhash: np.ndarray, similarity: float) -> Iterator[tuple[int, np.ndarray]]:
     """For each text in `left`, those in `right` after it that reach the similarity.
 
@@ -98,13 +142,7 @@ def similar(left: np.ndarray, right: np.ndarray, sets: Sets, marks: np.ndarray,
     lengths = np.diff(sets.bounds)
     for a in left:
         others = right[right > a]
-        matches = np.zeros(len(others), int)
-        for first in range(0, minhash.shape[1], STEP):
-            matches += (minhash[others, first : first + STEP] == minhash[a, first : first + STEP]).sum(axis=1)
-            going = matches >= least_matches(first + STEP, similarity)
-            others, matches = others[going], matches[going]
-            if not len(others):
-                break
+        others = others[promising(minhash, np.full(len(others), a), others, similarity)]
         if not len(others):
             continue
         own = sets.hashes[sets.bounds[a] : sets.bounds[a + 1]]
@@ -136,6 +174,35 @@ def connected(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def candidate_groups(classes: DataFrame, similarity: float = SIMILARITY, band_rows: int = BAND_ROWS) -> DataFrame:
+    """Group the documents connected by pairs that share a band and may reach the similarity.
+
+    `classes` has id, bands and values (a byte of every MinHash value). Returns
+    id and group for every document with such a pair. A band of more than
+    `band_rows` documents is split into blocks, and each pair of blocks is a task.
+    """
+    banded = classes.select("id", F.explode("bands").alias("band"))
+    blocks = banded.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1").select("band", F.ceil(F.col("rows") / band_rows).alias("blocks"))
+    tasks = classes.count() * BANDS // TASK_ROWS + 1
+    own, other, small = F.col("own"), F.col("other"), F.col("blocks") == 1
+    placed = (
+        banded.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+        # Pairs of different blocks also cover the pairs within each.
+        .withColumn("other", F.explode(F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda block: small | (block != own))))
+        .select("id", "band", F.when(small, F.pmod(F.xxhash64("band"), F.lit(tasks))).otherwise(F.col("band")).alias("task"),
+                F.least(own, other).alias("low"), F.greatest(own, other).alias("high"))
+    )
+
+    def connect(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("band", "ascending"), ("id", "ascending")])
+        ids = table["id"].to_numpy()
+        values = np.frombuffer(b"".join(table["values"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        pairs = list(spanning_pairs(table["band"].to_numpy(), np.ascontiguousarray(values.T), similarity))
+        return pa.table({"a": ids[np.concatenate([a for a, _ in pairs])], "b": ids[np.concatenate([b for _, b in pairs])]})
+
+    return connected(placed.join(classes.select("id", "values"), "id").groupBy("task", "low", "high").applyInArrow(connect, "a long, b long"))
+
+
 def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = WORDS, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Group near duplicates and count the links of each document.
 
@@ -165,15 +232,15 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = WO
                     batch["doc_id"].slice(first, rows).cast(pa.int64()),
                     pa.array([k.tobytes() if f else None for k, f in zip(keys, filled)], pa.binary()),
                     pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * BANDS, pa.array(bands.ravel().view(np.int64))),
-                ], names=["doc_id", "set", "bands"])
+                    # The upper bits of a smallest value are mostly zeros.
+                    pa.array([row.tobytes() for row in (values >> np.uint64(32)).astype(np.uint8)], pa.binary()),
+                ], names=["doc_id", "set", "bands", "values"])
                 first += rows
 
-    signed = docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set binary, bands array<long>").checkpoint()
-    classes = signed.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
+    signed = docs.select("doc_id", "text").mapInArrow(sign, "doc_id long, set binary, bands array<long>, values binary").checkpoint()
+    classes = signed.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("values").alias("values")).checkpoint()
 
-    banded = classes.select("id", F.explode("bands").alias("band"))
-    least = banded.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
-    groups = connected(banded.join(least, "band").where("id > least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct())
+    groups = candidate_groups(classes, similarity)
 
     # Every document goes to each pair of blocks that its own block is part of.
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
@@ -190,7 +257,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = WO
         ids, own = table["id"].to_numpy(), table["own"].to_numpy()
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         parts = list(shingle_sets(table["text"], size))
-        minhash = np.concatenate([signatures(p) for p in parts])
+        minhash = np.ascontiguousarray(np.concatenate([signatures(p) for p in parts]).T)
         known, hashes = np.unique(np.concatenate([p.hashes for p in parts]), return_inverse=True)
         sets = Sets(np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.bounds) for p in parts]))]), hashes)
         marks = np.zeros(len(known), bool)
@@ -216,5 +283,5 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, size: int = WO
     links = compared.groupBy("id").agg(F.sum("links").alias("links"))
     joined = connected(compared.where("linked IS NOT NULL").select(F.col("id").alias("a"), F.col("linked").alias("b")))
     named = classes.select("set", "id").join(links, "id", "left").join(joined, "id", "left")
-    return signed.drop("bands").join(named, "set", "left").select(
+    return signed.select("doc_id", "set").join(named, "set", "left").select(
         "doc_id", F.coalesce("group", "id", "doc_id").alias("class_id"), F.coalesce("id", "doc_id").alias("same_id"), F.coalesce("links", F.lit(0)).alias("n_links"))

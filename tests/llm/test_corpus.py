@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from holdwise.llm.chat import format_conversations
 from holdwise.llm.decontamination import find_benchmark_passages
 from holdwise.llm.licenses import NOTICES, find_licenses, notice_words
-from holdwise.llm.near_duplicates import join_similar, least_matches
+from holdwise.llm.near_duplicates import candidate_groups, join_similar, least_matches, promising, spanning_pairs
 from holdwise.llm.packing import default_vocabulary, load_encoder, pack_documents
 from holdwise.llm.quality_classifier import score_quality, train_quality
 from holdwise.llm.quality_rules import judge_quality
@@ -121,6 +121,44 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in join_similar(docs, block_rows=20).collect()} == expected
 
 
+def test_shared_boilerplate_forms_no_groups(spark, monkeypatch):
+    """Texts of which half is the same have a similarity near a third, and many share a band."""
+    from holdwise.llm import near_duplicates
+
+    seen = []
+    monkeypatch.setattr(near_duplicates, "candidate_groups", lambda *args: seen.append(candidate_groups(*args, band_rows=100)) or seen[-1])
+    notice = " ".join(f"n{i}" for i in range(60))
+    rows = [(i, f"{notice} " + " ".join(f"t{i}x{j}" for j in range(55))) for i in range(1500)]
+    # Two texts that differ from an earlier one in their last word.
+    rows += [(2000, f"{rows[7][1]} end"), (2001, f"{rows[7][1]} stop")]
+    result = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert result == {i: (i, 0) for i, _ in rows} | {i: (7, 2) for i in (7, 2000, 2001)}
+    assert sorted(r["id"] for r in seen[0].collect()) == [7, 2000, 2001]
+
+
+def test_spanning_pairs_connect_what_all_pairs_connect():
+    pick = np.random.default_rng(4)
+    for _ in range(20):
+        bands = np.sort(pick.integers(-3, 3, 40))
+        # Chains in which each text keeps most values of some text before it.
+        minhash = pick.integers(0, 256, (96, 40)).astype(np.uint8)
+        for i in range(1, 40):
+            same = pick.random(96) < pick.choice([0.3, 0.75])
+            minhash[same, i] = minhash[same, pick.integers(max(0, i - 5), i)]
+
+        def groups(pairs):
+            group = list(range(40))
+            for a, b in pairs:
+                group = [group[a] if g == group[b] else g for g in group]
+            return {frozenset(i for i in range(40) if group[i] == g) for g in group}
+
+        left, right = np.triu_indices(40, 1)
+        going = promising(minhash, left, right, 0.8)
+        every = [(a, b) for a, b in zip(left[going], right[going]) if bands[a] == bands[b]]
+        found = [pair for a, b in spanning_pairs(bands, minhash, 0.8) for pair in zip(a, b)]
+        assert groups(found) == groups(every) and len(found) == 40 - len(groups(every))
+
+
 def test_pruning_bound_rises_with_evidence():
     bounds = [least_matches(n, 0.8) for n in (16, 32, 96)]
     assert bounds == sorted(bounds) and 0 < bounds[0] and bounds[-1] < 0.8 * 96
