@@ -89,7 +89,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
     every phrase found), notices (labels found by the join, sorted) and score
     (the largest share of a notice found in one line or run; 1 where a phrase stands).
     Null and empty texts have no words and no labels. Rows that share a doc_id
-    share the labels of the join; an empty table gives no rows.
+    or have none are labelled by their own texts; an empty table gives no rows.
     """
     sets = [(label, notice_words(text), run_length(text, containment)) for label, text in notices]
     vocabulary = sorted(set().union(*(words for _, words, _ in sets)))
@@ -122,32 +122,33 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
         F.get("words", i).alias("word"), F.least(i, F.lit(longest - 1)).alias("at"),
         F.slice("words", F.greatest(i - longest + 2, F.lit(1)), F.least(i, F.lit(longest - 1)) + longest).alias("near")))
     runs = F.when(enough(F.col("words")), F.filter(around, lambda place: enough(place["near"])))
+    # The checkpoint keeps the row numbers as they are.
     scanned = read.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size("words").cast("long").alias("n_words"), places.alias("places"),
         F.when(F.arrays_overlap("words", first_words), lines).alias("lines"),
         F.when(F.arrays_overlap("words", first_words), runs).alias("runs")).checkpoint()
 
     shared = F.array_intersect("ranked", "line")
     in_lines = (
-        scanned.where(F.size("lines") > 0).select("doc_id", F.explode("lines").alias("line"))
-        .select("doc_id", "line", F.posexplode("line").alias("at", "word"))
+        scanned.where(F.size("lines") > 0).select("row", F.explode("lines").alias("line"))
+        .select("row", "line", F.posexplode("line").alias("at", "word"))
         .join(F.broadcast(prefixes), "word")
         .where(F.size("line") >= F.col("needed"))
         .where(F.least(F.size("ranked") - F.col("place"), F.size("line") - F.col("at")) >= F.col("needed"))
         .where((F.get(shared, F.lit(0)) == F.col("word")) & (F.size(shared) >= F.col("needed")))
-        .select("doc_id", "label", (F.size(shared) / F.size("ranked")).alias("share"))
+        .select("row", "label", (F.size(shared) / F.size("ranked")).alias("share"))
     )
     starts = F.sequence(F.greatest(F.col("at") - F.col("run") + 1, F.lit(0)), F.col("at"))
     overlaps = F.transform(starts, lambda start: F.size(F.array_intersect("ranked", F.slice("near", start + 1, F.col("run")))))
     in_runs = (
-        scanned.where(F.size("runs") > 0).select("doc_id", F.inline("runs"))
+        scanned.where(F.size("runs") > 0).select("row", F.inline("runs"))
         .join(F.broadcast(prefixes), "word")
         .where(F.size(F.array_intersect("ranked", "near")) >= F.col("needed"))
         .withColumn("overlap", F.array_max(overlaps)).where(F.col("overlap") >= F.col("needed"))
-        .select("doc_id", "label", (F.col("overlap") / F.size("ranked")).alias("share"))
+        .select("row", "label", (F.col("overlap") / F.size("ranked")).alias("share"))
     )
-    found = in_lines.unionByName(in_runs).groupBy("doc_id").agg(F.sort_array(F.collect_set("label")).alias("notices"), F.max("share").alias("share"))
-    return scanned.drop("lines", "runs").join(found.withColumnRenamed("doc_id", "of"), F.col("doc_id").eqNullSafe(F.col("of")), "left").select(
+    found = in_lines.unionByName(in_runs).groupBy("row").agg(F.sort_array(F.collect_set("label")).alias("notices"), F.max("share").alias("share"))
+    return scanned.drop("lines", "runs").join(found, "row", "left").select(
         "doc_id", "n_words", "places",
         F.coalesce("notices", F.array().cast("array<string>")).alias("notices"),
         F.when(F.size("places") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0))).alias("score"))

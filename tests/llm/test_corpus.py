@@ -206,6 +206,13 @@ def test_license_join_equals_brute_force(spark):
         assert [p["word"] for p in row["places"] if p["label"] == "mit"] == [i for i in range(len(words(text))) if words(text)[i : i + 2] == ["mit", "license"]]
 
 
+def test_rows_that_share_an_id_have_their_own_licences(spark):
+    rows = [(None, "plain text"), (None, NOTICES[2][1]), (4, NOTICES[5][1]), (4, "more plain text"), (4, None)]
+    found = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_words"], r["notices"], r["score"]) for r in found) == [
+        ("4", 0, [], 0), ("4", 3, [], 0), ("4", 14, ["bsd"], 1), ("None", 2, [], 0), ("None", 8, ["apache-2.0"], 1)]
+
+
 def test_notices_are_found_across_line_breaks(spark):
     filler = " ".join(f"w{i}" for i in range(60))
     texts, expected = [], []

@@ -30,6 +30,18 @@ def test_rows_that_share_an_id_keep_their_own_texts(spark):
     assert texts_by_id(result) == [(1, words("a")), (2, words("b")), (2, words("c"))]
 
 
+def test_other_columns_pass_through_whatever_their_names(spark, scratch):
+    spark.createDataFrame([(1, words("q"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    schema = "doc_id long, text string, lang string, rest string, row_key long, row string, kept boolean, class_id long, `a.b` int"
+    rows = [(1, words("a"), "en", "r", 7, "s", False, 9, 3), (2, f"{words('a')} {words('b')}", None, None, None, None, None, None, None)]
+    for extra in ([], [(2, words("c"), "en", "t", 8, "u", True, 9, 4)]):
+        docs = spark.createDataFrame(rows + extra, schema)
+        for stage in (reject_poor_quality, drop_near_duplicates, cut_repeated_passages, drop_benchmark_leaks):
+            docs = stage(spark, docs, scratch)
+            assert docs.columns == ["doc_id", "text", "lang", "rest", "row_key", "row", "kept", "class_id", "a.b"]
+        assert sorted(map(tuple, docs.collect()), key=str) == sorted([rows[0], (2, words("b"), *rows[1][2:]), *extra], key=str)
+
+
 def test_rows_without_an_id_are_judged_by_their_texts(spark, scratch):
     spark.createDataFrame([(1, words("q"))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     docs = spark.createDataFrame([(None, words("a"), "en"), (None, "short", "en"), (None, words("q"), "en"), (3, words("b"), "en")], SCHEMA)
