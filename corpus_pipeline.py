@@ -19,37 +19,33 @@ from holdwise.llm.substrings import remove_repeats
 from holdwise.session import fresh_dir
 
 
-def with_keys(docs: DataFrame) -> DataFrame:
-    """Add row_key, which no two rows share and which sorts them by doc_id, rows without one last.
+def with_keys(docs: DataFrame, *columns: str) -> DataFrame:
+    """The rows as operators take them: a key in place of doc_id, the named columns, and the whole row in one column.
 
+    No two rows share a key, and keys sort rows by doc_id, those without one last.
     Distinct doc_ids serve as they are. If some repeat or are null, rows are
     numbered in the order of doc_id and text. The numbers are written down, as they could change
     if they were computed again.
     """
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        return docs.withColumn("row_key", F.col("doc_id"))
+        return rows.select("*", *[f"row.{c}" for c in columns])
     # The last key spreads equal rows over the tasks of the sort.
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), "text", F.monotonically_increasing_id())
+    ordered = rows.orderBy(F.asc_nulls_last("doc_id"), "row.text", F.monotonically_increasing_id())
     path = fresh_dir(docs.sparkSession, "rows")
-    ordered.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
-    return docs.sparkSession.read.parquet(path)
+    ordered.select(F.monotonically_increasing_id().alias("doc_id"), "row").write.parquet(path)
+    return docs.sparkSession.read.parquet(path).select("*", *[f"row.{c}" for c in columns])
 
 
-def by_key(rows: DataFrame) -> DataFrame:
-    """The rows as operators take them, with the key in place of doc_id."""
-    return rows.withColumn("doc_id", F.col("row_key"))
-
-
-def keep(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def keep(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], *columns: str) -> DataFrame:
     """The rows that `choose` returns, each judged by itself even if it shares its doc_id."""
-    rows = with_keys(docs)
-    chosen = choose(by_key(rows)).select(F.col("doc_id").alias("row_key"))
-    return rows.join(chosen, "row_key", "left_semi").select(docs.columns)
+    rows = with_keys(docs, "text", *columns)
+    return rows.join(choose(rows).select("doc_id"), "doc_id", "left_semi").select("row.*")
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
-    return keep(docs, lambda rows: judge_quality(rows).where("kept"))
+    return keep(docs, lambda rows: judge_quality(rows).where("kept"), "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,11 +58,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents of which nothing is left are dropped.
     """
-    rows = with_keys(docs)
-    cut = remove_repeats(by_key(rows)).where("n_removed > 0").select(F.col("doc_id").alias("row_key"), F.col("text").alias("rest"))
-    text = F.coalesce("rest", "text")
-    return rows.join(cut, "row_key", "left").where("rest IS NULL OR rest != ''").select(
-        *[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col(c)).alias(c) for c in docs.columns])
+    rows = with_keys(docs, "text")
+    cut = remove_repeats(rows).where("n_removed > 0").select("doc_id", F.col("text").alias("rest"))
+    text = F.coalesce("rest", "row.text")
+    return rows.join(cut, "doc_id", "left").where("rest IS NULL OR rest != ''").select(
+        *[{"text": text, "n_chars": F.length(text).cast("long")}.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
