@@ -2,6 +2,7 @@
 never funnel rows through an unpartitioned window."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -54,3 +55,24 @@ def test_one_day_reports_lay_no_asset_out_over_days(spark, data_dir, name):
     # The only grid left is that of the cached rates, one row per currency and day.
     assert "asset_price" not in "".join(x for x in plan.splitlines() if "Generate" in x or "Window" in x)
     assert not [x for x in plan.splitlines() if "Generate" in x and "ticker_id" in x]
+
+
+@pytest.mark.parametrize("name", ["daily_snapshot", "position_grid", "month_end_values", "fact_asset_prices"])
+def test_days_are_laid_out_after_the_window(spark, data_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001", as_of="2026-06-30"))
+    # Plans are printed from the last step to the first.
+    assert plan.index("Generate explode(sequence(") < plan.index("Window")
+
+
+@pytest.mark.parametrize("name", ["clean_prices", "repeated_ledger_lines"])
+def test_mostly_distinct_rows_are_shuffled_before_they_are_grouped(spark, data_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
+def test_stored_prices_take_little_space(spark, data_dir, scratch):
+    jobs.fact_asset_prices(spark, f"{data_dir}/sf0.001", as_of="2026-06-30").coalesce(1).write.parquet(f"{scratch}/prices")
+    size = sum(f.stat().st_size for f in Path(scratch).rglob("*.parquet"))
+    stored = spark.read.parquet(f"{scratch}/prices")
+    assert stored.select("asset_price_id").distinct().count() == stored.count() > 0
+    assert size < 20 * stored.count()
