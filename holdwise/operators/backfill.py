@@ -39,23 +39,20 @@ def history_backfill_plan(tx: DataFrame, assets: DataFrame, prices: DataFrame, f
     ]
     quotes = [
         df.filter(F.col(value).isNotNull() & (F.col("date") <= F.lit(as_of)))
-        .select(F.lit(kind).alias("kind"), F.col(code).alias("code"), F.col("date").alias("quoted")).distinct()
+        .select(F.lit(kind).alias("kind"), F.col(code).alias("code"), F.col("date").alias("quoted"))
         for df, kind, code, value in ((prices, "price", "ticker", "price"), (fx, "rate", "currency_code", "rate"))
     ]
     # A quote also marks the first day that it no longer serves.
     marks = quotes[0].unionByName(quotes[1]).select(
         *CODE, "quoted", F.explode(F.array("quoted", F.date_add("quoted", QUOTE_DAYS + 1))).alias("date"))
-    days = (
-        changes[0].unionByName(changes[1]).unionByName(marks, allowMissingColumns=True)
-        .filter(F.col("date") <= F.lit(as_of))
-        .groupBy(*CODE, "date").agg(F.sum("need").alias("need"), F.max("quoted").alias("quoted"))
-    )
+    days = changes[0].unionByName(changes[1]).unionByName(marks, allowMissingColumns=True).filter(F.col("date") <= F.lit(as_of))
     by_day = Window.partitionBy(*CODE).orderBy("date")
     served = F.coalesce(F.date_add(F.max("quoted").over(by_day), QUOTE_DAYS) >= F.col("date"), F.lit(False))
     needed = F.abs(F.coalesce(F.sum("need").over(by_day), F.lit(0.0))) >= SMALLEST_MATCH
+    # Rows of one day all see the whole day, and the last of them stands for it.
     stretches = days.select(
         *CODE, "date", F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), F.lit(as_of)).alias("until"),
-        (needed & ~served).alias("missing"))
+        (needed & ~served).alias("missing")).filter(F.col("until") >= F.col("date"))
     # Stretches follow each other without a break, so those between two that miss nothing are one run.
     run = F.count_if(~F.col("missing")).over(by_day)
     return (
