@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from holdwise.config import Params
 from holdwise.functions.columns import asset_key, date_key
+from holdwise.operators import timeseries as ts
 from holdwise.operators import valuation
 from holdwise.plans.layers import Layers
 from holdwise.schemas import SNAPSHOT_MEASURES
@@ -118,17 +119,20 @@ def snapshot_upsert(spark: SparkSession, raw: RawTables, params: Params, table:
     )
     first = new.bounds[0] if new.bounds else None
     earlier = old.snapshot_assets.select("ticker_id", F.lit(True).alias("_known"))
-    touched = (
+    staying = new.snapshot_assets.select("ticker_id", F.lit(True).alias("_stays"))
+    # One row per touched asset, so the stored rows are not shuffled to meet it.
+    touched, _ = ts.small_side(
         touched.select(asset_key("ticker").alias("ticker_id"), "since")
-        .join(earlier, "ticker_id", "left")
+        .join(earlier, "ticker_id", "left").join(staying, "ticker_id", "left")
         .select(
             "ticker_id",
-            # An asset new to the snapshot, or a trade before the calendar or
-            # without a date, restates the asset from the first day.
-            date_key(F.when(F.col("_known").isNull() | F.col("since").isNull(), F.lit(first))
-                     .otherwise(F.greatest(F.col("since"), F.lit(first)))).alias("since_id"),
+            # An asset that left the snapshot keeps no rows at all. One new to the
+            # snapshot, or a trade before the calendar or without a date, restates
+            # the asset from the first day.
+            F.when(F.col("_stays").isNull(), F.lit(0)).otherwise(
+                date_key(F.when(F.col("_known").isNull() | F.col("since").isNull(), F.lit(first))
+                         .otherwise(F.greatest(F.col("since"), F.lit(first))))).alias("since_id"),
         )
-        .cache()
     )
 
     assets = new.snapshot_assets.join(touched.select("ticker_id"), "ticker_id", "left_semi")
@@ -138,8 +142,5 @@ def snapshot_upsert(spark: SparkSession, raw: RawTables, params: Params, table:
         F.col("date_id") >= F.col("since_id")).drop("since_id")
     kept = stored.join(touched, "ticker_id", "left").filter(
         F.col("since_id").isNull() | (F.col("date_id") < F.col("since_id"))).drop("since_id")
-    # Assets that left the snapshot keep no rows at all.
-    leaving = touched.join(new.snapshot_assets.select("ticker_id"), "ticker_id", "left_anti").select("ticker_id")
-    kept = kept.join(leaving, "ticker_id", "left_anti")
     merged = kept.select(*SNAPSHOT.fieldNames()).unionByName(changed.select(*SNAPSHOT.fieldNames()))
     return store.replace_table(spark, merged, table)
