@@ -8,12 +8,12 @@ the replay puts three kinds of events on one timeline per ticker:
   is known and its day is inside the run's calendar;
 * a price dated p counts for runs whose as_of is p or later, i.e. from
   midnight after p;
-* a marker per run during which the ticker is a valued asset: from its
+* a marker from which on the ticker is a valued asset: from its
   first load until a second currency (two dimension rows) appears, and
   only if its metadata is unambiguous.
 
-One shuffle on the ticker and one window then give every run's quantity,
-base cost and last price. Runs are valued in stretches of a few years; each
+One shuffle on the ticker and one window over the events then give quantity,
+base cost and last price between any two of them, and each run falls between two. Runs are valued in stretches of a few years; each
 stretch starts from the per-ticker totals of all earlier events. A replay first
 looks up which runs it has valued already and only values the others, so it
 can be stopped at any time and picks up runs that were added since.
@@ -22,6 +22,7 @@ can be stopped at any time and picks up runs that were added since.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,6 @@ RESULT = T.StructType([
     T.StructField("cumulative_cost_base", T.DoubleType()),
     T.StructField("open_assets", T.LongType()),
 ])
-TRADE, PRICE, RUN = 0, 1, 2
 
 
 def _midnight_after(date_col) -> F.Column:
@@ -127,52 +127,33 @@ class Replay:
         prices = self.price_events().filter(in_stretch)
         runs_by_day, _ = ts.small_side(runs.withColumn("day", utc_day("loaded_at")))
         markers = self.assets.select(
-            "ticker", "currency_code", "first", "until", F.lit(RUN).alias("kind"),
-            F.greatest(F.col("first"), lo).alias("from_ts"),
+            "ticker", "currency_code", F.greatest(F.col("first"), lo).alias("at"),
             F.least(F.coalesce("until", hi), hi).alias("to_ts"),
-        ).filter(F.col("from_ts") < F.col("to_ts"))
-
-        cols = ["ticker", "kind", "at", "q", "cb", "price", "currency_code", "first", "until", "from_ts", "to_ts"]
-
-        def shape(df: DataFrame, kind: int | None) -> DataFrame:
-            if kind is not None:
-                df = df.withColumn("kind", F.lit(kind))
-            for c, t in (("at", "timestamp"), ("q", "double"), ("cb", "double"), ("price", "double"),
-                         ("currency_code", "string"), ("first", "timestamp"), ("until", "timestamp"),
-                         ("from_ts", "timestamp"), ("to_ts", "timestamp")):
-                if c not in df.columns:
-                    df = df.withColumn(c, F.lit(None).cast(t))
-            return df.select(*cols)
+        ).filter(F.col("at") < F.col("to_ts"))
 
         # All that happened before, as one trade and one price per ticker.
         before = F.lit(first - 1)
         traded = self.trade_events().filter(F.col("at") < lo).groupBy("ticker").agg(F.sum("q").alias("q"), F.sum("cb").alias("cb"))
         priced = self.price_events().filter(F.col("at") < lo).groupBy("ticker").agg(F.max_by("price", "at").alias("price"))
-        events = (
-            shape(traded.withColumn("at", F.timestamp_micros(before)), TRADE)
-            .unionByName(shape(priced.withColumn("at", F.timestamp_micros(before)), PRICE))
-            .unionByName(shape(trades, TRADE)).unionByName(shape(prices, PRICE))
-            .unionByName(shape(markers, None))
-            .repartition("ticker")
-        ).persist()
-        days = F.when(
-            F.col("kind") == RUN,
-            F.sequence(utc_day("from_ts"), utc_day(F.col("to_ts") - F.expr("INTERVAL 1 MICROSECOND"))),
-        ).otherwise(F.array(F.lit(None).cast("date")))
-        exploded = events.select(*cols, F.explode(days).alias("day"))
-        with_runs = exploded.join(runs_by_day, "day", "left").filter(
-            (F.col("kind") != RUN)
-            | ((F.col("loaded_at") >= F.col("from_ts")) & (F.col("loaded_at") < F.col("to_ts")))
-        ).withColumn("at", F.coalesce("loaded_at", "at"))
-        upto = (Window.partitionBy("ticker").orderBy("at")
-                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        timeline = with_runs.select(
-            "ticker", "kind", "loaded_at", "as_of", "currency_code",
+        events = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+            traded.withColumn("at", F.timestamp_micros(before)), priced.withColumn("at", F.timestamp_micros(before)),
+            trades, prices, markers,
+        ]).repartition("ticker").persist()
+        # One row per ticker and stretch of time without an event, laid out over its runs at the end.
+        by_time = Window.partitionBy("ticker").orderBy("at")
+        upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        states = events.select(
+            "ticker", "at", F.lead("at").over(by_time).alias("following"),
+            *[F.last(c, ignorenulls=True).over(upto).alias(c) for c in ("currency_code", "to_ts")],
             F.coalesce(F.sum("q").over(upto), F.lit(0.0)).alias("q_run"),
             F.coalesce(F.sum("cb").over(upto), F.lit(0.0)).alias("cb_run"),
             F.last("price", ignorenulls=True).over(upto).alias("p_run"),
-        )
-        valued = timeline.filter(F.col("kind") == RUN).withColumn("date_id", date_key("as_of")).join(
+        # Before its marker a ticker is not valued. Of events at one instant, the last has seen them all.
+        ).filter("to_ts IS NOT NULL").withColumn("end", F.least("following", "to_ts")).filter(F.col("at") < F.col("end"))
+        last_day = utc_day(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"))
+        timeline = states.withColumn("day", F.explode(F.sequence(utc_day("at"), last_day))).join(runs_by_day, "day").filter(
+            (F.col("loaded_at") >= F.col("at")) & (F.col("loaded_at") < F.col("end")))
+        valued = timeline.withColumn("date_id", date_key("as_of")).join(
             self.layers.rate_grid, ["date_id", "currency_code"], "left")
         per_run = valued.groupBy("loaded_at").agg(
             F.sum(F.coalesce(per_rate(F.col("q_run") * F.col("p_run"), "currency_rate"), F.lit(0.0))).alias("mvb"),
