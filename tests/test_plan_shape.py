@@ -76,3 +76,12 @@ def test_stored_prices_take_little_space(spark, data_dir, scratch):
     stored = spark.read.parquet(f"{scratch}/prices")
     assert stored.select("asset_price_id").distinct().count() == stored.count() > 0
     assert size < 20 * stored.count()
+
+
+def test_stored_trades_take_little_space(spark, data_dir, scratch):
+    for build in ("first", "second"):
+        jobs.fact_transactions(spark, f"{data_dir}/sf0.001").coalesce(1).write.option("compression", "zstd").parquet(f"{scratch}/{build}")
+    size = sum(f.stat().st_size for f in Path(scratch, "first").rglob("*.parquet"))
+    stored = spark.read.parquet(f"{scratch}/first", f"{scratch}/second")
+    assert stored.select("transaction_id").distinct().count() == stored.count() > 0
+    assert size < 30 * stored.count() / 2
