@@ -82,7 +82,7 @@ def snapshot_restatement(raw: RawTables, params: Params, cutoff) -> DataFrame:
     after.snapshot_assets = after.snapshot_assets.join(touched, "ticker_id", "left_semi")
     earlier = valuation.daily_trade_flows(before.clean_transactions, after.snapshot_assets, after.rate_grid, after.bounds)
     rows = valuation.snapshot_with_earlier(
-        after.snapshot_assets, after.clean_prices, after.trade_flows, earlier, after.rate_grid, after.bounds)
+        after.snapshot_assets, after.quotes, after.trade_flows, earlier, after.rate_grid, after.bounds)
     known = before.snapshot_assets.select("ticker_id", F.lit(True).alias("_b"))
     return _changed(rows.join(known, "ticker_id", "left"), F.col("_b").isNotNull())
 
